@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow import sources
 from sellerflow.operators import backfill as bf
+from sellerflow.operators.columns import resolve_columns
 from sellerflow.operators.staging import stage_repricer
 from sellerflow.plans.inputs import staged_buy_sheet, staged_repricer
 
@@ -63,3 +64,14 @@ def repricer_unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     unmatched = repricer.join(keys, ["tenant", "asin_key"], "left_anti")
     return unmatched.select("tenant", "row_ord", "asin", F.col("cost_value").isNotNull().alias("has_cost"))
+
+
+def resolve_export_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The buy sheet's product-id and cost columns found by header match and renamed to ASIN and COGS.
+
+    The repricer export is checked for its own case-sensitive asin and cost columns
+    first, as the backfill does before any work.
+    """
+    bf.require_columns(sources.repricer_rows(spark, folder))
+    sheet = resolve_columns(sources.buy_sheet(spark, folder), ("ASIN", "COGS"))
+    return sheet.select("tenant", "row_ord", "ASIN", "COGS")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow import sources
+from sellerflow import sinks, sources
 from sellerflow.functions import (
     bundle_flag,
     format_date,
@@ -16,18 +18,43 @@ from sellerflow.functions import (
 )
 from sellerflow.operators.catalog import first_rows_flag
 from sellerflow.plans.inputs import staged_buy_sheet, staged_catalog
+from sellerflow.session import new_run_folder
 
 
-def ingest_buy_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """Every buy-sheet line with parsed date, key, cost and cleaned sale price, nothing dropped."""
-    return staged_buy_sheet(spark, folder).select(
-        "tenant", "row_ord", "landed_at", "purchase_ts", "asin_key", "cost", "sale_clean", "is_replen"
-    )
+STAGING_COLUMNS = ("tenant", "row_ord", "landed_at", "purchase_ts", "asin_key", "cost", "sale_clean", "is_replen")
+
+
+def write_staging(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the typed staging table (all raw and parsed columns) as Parquet partitioned by tenant.
+
+    Returns the written table, read with the staged schema so that seller ids stay text.
+    """
+    path = posixpath.join(out, "staging")
+    staged = staged_buy_sheet(spark, folder)
+    staged.write.mode("errorifexists").partitionBy("tenant").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
+
+
+def ingest_buy_sheet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every buy-sheet line into the typed staging table and return its typed columns.
+
+    Nothing is dropped or merged; double entries stay. The table is written under
+    ``out`` (a fresh run folder by default), partitioned by tenant.
+    """
+    out = out or new_run_folder(spark, "ingest_buy_sheet")
+    return write_staging(spark, folder, out).select(*STAGING_COLUMNS)
+
 
+def ingest_cost_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Catalog rows with trimmed keys, the row lookups use per key, and rows per key.
 
-def ingest_cost_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows with trimmed keys, the row lookups use per key, and rows per key."""
-    return first_rows_flag(staged_catalog(spark, folder)).select(
+    The staged catalog is stored as committed version 1 of ``<out>/catalog``, the
+    snapshot later syncs read.
+    """
+    out = out or new_run_folder(spark, "ingest_cost_catalog")
+    flagged = first_rows_flag(staged_catalog(spark, folder))
+    path = sinks.write_snapshot(flagged, posixpath.join(out, "catalog"), 1)
+    return spark.read.parquet(path).select(
         "tenant", "row_ord", "asin_key", "sku", "title", "cost", "lookup_row", "rows_for_key"
     )
 

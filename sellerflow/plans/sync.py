@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow import sources
+from sellerflow import sinks, sources
 from sellerflow.functions import format_money, format_signed, generate_sku
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
 from sellerflow.operators.keys import first_per_key
+from sellerflow.operators.replay import replay_catalog
+from sellerflow.operators.report import report_lines
 from sellerflow.operators.staging import catalog_first_rows
 from sellerflow.plans.inputs import mark_of, staged_buy_sheet, staged_catalog
+from sellerflow.session import new_run_folder
 
 DEFAULT_SALT = ""
 
@@ -90,10 +94,17 @@ def apply_cost_fills(spark: SparkSession, folder: str) -> DataFrame:
     return cat.apply_cost_fills(s.catalog, s.events).select("tenant", "row_ord", "asin", "sku", "cost", "filled")
 
 
-def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog after a sync: fills applied and one appended row per new product."""
+def upsert_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The catalog after a sync: fills applied and one appended row per new product.
+
+    It is written as committed version 1 of ``<out>/catalog``; the snapshot that was
+    read stays untouched.
+    """
+    out = out or new_run_folder(spark, "upsert_catalog")
     s = sync_inputs(spark, folder)
-    return cat.upsert_catalog(s.catalog, s.events).drop("appended")
+    after = cat.upsert_catalog(s.catalog, s.events).drop("appended")
+    path = sinks.write_snapshot(after, posixpath.join(out, "catalog"), 1)
+    return spark.read.parquet(path).select(*cat.CATALOG_OUTPUT)
 
 
 def catalog_version_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,3 +255,16 @@ def weekly_new_products(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("tenant", "week_start")
         .agg(F.count(F.lit(1)).alias("new_products"))
     )
+
+
+def catalog_sync_history_replay(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """The catalog the daily sync would leave after running once per landing day over the whole history."""
+    tenants = control.sync_tenants(sources.seller_registry(spark, folder))
+    staged = cat.for_tenants(staged_buy_sheet(spark, folder), tenants)
+    return replay_catalog(staged, staged_catalog(spark, folder), mark_of(spark, folder, "sync"), salt)
+
+
+def change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sync seller's HTML change report as ordered lines (tenant, part, seq, html)."""
+    s = sync_inputs(spark, folder)
+    return report_lines(s.events, s.tenants)

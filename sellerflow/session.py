@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,19 @@ class NoSharedFolder(RuntimeError):
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder: the session's ``spark.checkpoint.dir`` setting.
 
-    Jobs write their outputs, snapshots and streaming checkpoints below it, never to a
-    machine-local temporary folder.
+    Jobs write their outputs, snapshots and streaming checkpoints below it. A session on
+    a cluster must name one; only a ``local`` master without the setting gets a fresh
+    folder of its own.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
+        return folder
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster folder; give it its own once.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sellerflow-"))
+        return sc.getCheckpointDir()
+    raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
