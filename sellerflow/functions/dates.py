@@ -9,38 +9,35 @@ from sellerflow.functions.text import _col, strip_ws
 
 # Accepted layouts after stripping: yyyy-MM-dd with an optional ' HH:mm:ss',
 # M/d/yyyy, and M/d/yy read as year 2000+yy.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-US_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-US_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})$"
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_timestamp(c) -> Column:
     """TIMESTAMP_NTZ of a purchase date cell, midnight when it has no time.
 
     NULL for other layouts, impossible dates (2025-02-30), missing tokens and NULL.
+    One pattern test per layout; the fields are then cut by position or by '/'.
     """
     s = strip_ws(_col(c))
+    has_time = F.length(s) > 10
     iso = F.try_make_timestamp_ntz(
-        _part(s, ISO_DATE, 1), _part(s, ISO_DATE, 2), _part(s, ISO_DATE, 3),
-        F.coalesce(F.nullif(F.regexp_extract(s, ISO_DATE, 5), F.lit("")).cast("int"), F.lit(0)),
-        F.coalesce(F.nullif(F.regexp_extract(s, ISO_DATE, 6), F.lit("")).cast("int"), F.lit(0)),
-        F.coalesce(F.nullif(F.regexp_extract(s, ISO_DATE, 7), F.lit("")).cast("int"), F.lit(0)),
+        _int(F.substring(s, 1, 4)), _int(F.substring(s, 6, 2)), _int(F.substring(s, 9, 2)),
+        F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
+        F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
+        F.when(has_time, _int(F.substring(s, 18, 2))).otherwise(F.lit(0)),
     )
-    long_ = F.try_make_timestamp_ntz(
-        _part(s, US_LONG, 3), _part(s, US_LONG, 1), _part(s, US_LONG, 2), F.lit(0), F.lit(0), F.lit(0)
-    )
-    short = F.try_make_timestamp_ntz(
-        _part(s, US_SHORT, 3) + 2000, _part(s, US_SHORT, 1), _part(s, US_SHORT, 2), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return (
-        F.when(s.rlike(ISO_DATE), iso)
-        .when(s.rlike(US_LONG), long_)
-        .when(s.rlike(US_SHORT), short)
+    parts = F.split(s, "/")
+    year = _int(parts.getItem(2))
+    us = F.try_make_timestamp_ntz(
+        F.when(F.length(parts.getItem(2)) == 2, year + 2000).otherwise(year),
+        _int(parts.getItem(0)), _int(parts.getItem(1)), F.lit(0), F.lit(0), F.lit(0),
     )
+    return F.when(s.rlike(ISO_DATE), iso).when(s.rlike(US_DATE), us)
 
 
 def parse_date(c) -> Column:

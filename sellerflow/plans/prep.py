@@ -26,11 +26,14 @@ def prep_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return to_prep_manifest(staged_buy_sheet(spark, folder))
 
 
-def prep_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, dt.date]:
+def prep_batch(
+    spark: SparkSession, folder: str, staged: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, dt.date]:
     """(prep tenants, their staged lines dated on or after the prep mark, the mark)."""
     tenants = control.prep_tenants(sources.seller_registry(spark, folder))
     mark = mark_of(spark, folder, "prep")
-    batch = cat.since(cat.for_tenants(staged_buy_sheet(spark, folder), tenants), mark)
+    staged = staged if staged is not None else staged_buy_sheet(spark, folder)
+    batch = cat.since(cat.for_tenants(staged, tenants), mark)
     return tenants, batch, mark
 
 

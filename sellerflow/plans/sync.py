@@ -34,14 +34,26 @@ class SyncInputs:
     events: DataFrame  # classified purchases
 
 
-def sync_inputs(spark: SparkSession, folder: str, salt: str = DEFAULT_SALT, all_tenants: bool = False) -> SyncInputs:
+# Columns of a staged line the catalog sync reads; everything else is pruned at the scan.
+SYNC_COLUMNS = (
+    "tenant", "row_ord", "landed_at", "purchase_day", "asin_key", "cost", "product_name", "sale_price", "is_replen",
+)
+
+
+def sync_inputs(
+    spark: SparkSession,
+    folder: str,
+    salt: str = DEFAULT_SALT,
+    all_tenants: bool = False,
+    staged: DataFrame | None = None,
+) -> SyncInputs:
     """Classify the purchases a sync run sees.
 
     By default only sellers the registry serves (non-blank sheet) take part; with
     ``all_tenants`` every seller in the buy sheet does, as in the diagnostic jobs that
-    read no registry.
+    read no registry. ``staged`` may supply an already written staging table.
     """
-    staged = staged_buy_sheet(spark, folder)
+    staged = (staged if staged is not None else staged_buy_sheet(spark, folder)).select(*SYNC_COLUMNS)
     mark = mark_of(spark, folder, "sync")
     if all_tenants:
         tenants = staged.select("tenant").distinct().withColumn("report_to", F.lit(None).cast("string"))
