@@ -5,6 +5,7 @@ from sellerflow.sinks.files import (
     commit_marker_exists,
     committed_versions,
     latest_version,
+    read_marker,
     read_snapshot,
     write_marker,
     write_snapshot,
@@ -12,6 +13,6 @@ from sellerflow.sinks.files import (
 )
 
 __all__ = [
-    "CSV_WRITE_OPTIONS", "commit_marker_exists", "committed_versions", "latest_version", "read_snapshot",
+    "CSV_WRITE_OPTIONS", "commit_marker_exists", "committed_versions", "latest_version", "read_marker", "read_snapshot",
     "write_marker", "write_snapshot", "write_tenant_csv",
 ]

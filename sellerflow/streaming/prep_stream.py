@@ -29,7 +29,7 @@ def fixed_start(spark: SparkSession, out: str, watermarks: DataFrame, pipeline:
     """The stream's start date: the stored shared mark when first started, kept in ``out`` after that."""
     marker = posixpath.join(out, "_start")
     if sinks.commit_marker_exists(spark, marker):
-        return dt.date.fromisoformat(spark.read.text(marker).first()[0].strip())
+        return dt.date.fromisoformat(sinks.read_marker(spark, marker).strip())
     start = control.shared_mark(watermarks, pipeline)
     sinks.write_marker(spark, marker, start.isoformat())
     return start
