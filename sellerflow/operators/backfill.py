@@ -82,6 +82,15 @@ def bad_buy_costs(raw_purchases: DataFrame) -> DataFrame:
     return raw_purchases.filter(~is_missing("cogs") & ~F.coalesce(cleaned.rlike(PLAIN_NUMBER), F.lit(False)))
 
 
+def require_readable_costs(raw_purchases: DataFrame) -> None:
+    """The strict backfill's guard: raise on the first (lowest row_ord) unreadable buy-sheet cost."""
+    first = bad_buy_costs(raw_purchases).groupBy().agg(F.min(F.struct("row_ord", "tenant", "cogs")).alias("b"))
+    row = first.first()
+    if row is not None and row["b"] is not None:
+        b = row["b"]
+        raise UnreadableBuySheetCost(f"seller {b['tenant']}: line {b['row_ord']} has cost {b['cogs']!r}")
+
+
 def strict_check(raw_purchases: DataFrame, repricer: DataFrame) -> DataFrame:
     """Per repricer seller: whether the strict backfill would stop, where first, and how often."""
     bad = bad_buy_costs(raw_purchases).groupBy("tenant").agg(

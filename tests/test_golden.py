@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from fixtures import template_headers, write_folder
+from sellerflow.operators.backfill import UnreadableBuySheetCost
 from sellerflow.plans import backfill, prep, runs, sync
 
 LANDED = dt.datetime(2025, 1, 10, 9, 0, 0)
@@ -125,3 +126,10 @@ def test_prep_run_writes_quoted_csv_in_sheet_order(spark, folder, tmp_path):
     assert rows[0]["Order #"] == "000123"
     marks = {r["mark_id"]: r["last_processed_date"] for r in spark.read.parquet(f"{out}/watermarks/v=1").collect()}
     assert marks["prep/*"] == "2025-01-10"
+
+
+def test_strict_backfill_run_raises_before_writing(spark, folder, tmp_path):
+    out = tmp_path / "strict"
+    with pytest.raises(UnreadableBuySheetCost, match="line 11"):
+        runs.cost_backfill_run(spark, folder, str(out), strict=True)
+    assert not out.exists()
