@@ -72,14 +72,13 @@ def sync_purchases(candidates: DataFrame) -> DataFrame:
 
 def key_summary(purchases: DataFrame, catalog_first: DataFrame, order: str = "row_ord") -> DataFrame:
     """Per (tenant, asin_key): first purchase, first costed purchase and the catalog row found."""
-    costed = F.when(F.col("cost").isNotNull(), F.struct(F.col(order).alias("o"), F.col("cost").alias("c")))
+    costed_order = F.when(F.col("cost").isNotNull(), F.col(order))
     per_key = purchases.groupBy("tenant", "asin_key").agg(
-        F.min(order).alias("_first_ord"), F.min(costed).alias("_fc")
+        F.min(order).alias("_first_ord"),
+        F.min(costed_order).alias("_fc_ord"),
+        F.min_by("cost", costed_order).alias("first_cost"),
     )
-    return per_key.select(
-        "tenant", "asin_key", "_first_ord",
-        F.col("_fc.o").alias("_fc_ord"), F.col("_fc.c").alias("first_cost"),
-    ).join(catalog_first, ["tenant", "asin_key"], "left")
+    return per_key.join(catalog_first, ["tenant", "asin_key"], "left")
 
 
 def classify(

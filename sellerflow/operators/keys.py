@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """The row with the lowest ``order`` per key, its NULL values included.
 
-    Written as ``min(struct(order, ...))`` so Spark aggregates partially before the
-    shuffle: a hot key costs one buffer per map task, not one task holding all of
-    its rows. ``order`` must be unique within a key.
+    Written as ``min(order)`` and ``min_by(column, order)`` so Spark aggregates
+    partially before the shuffle: a hot key costs one buffer per map task, not one
+    task holding all of its rows. With numeric columns the buffers are fixed-width and
+    Spark hash-aggregates. ``order`` must be unique within a key.
     """
-    first = F.min(F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in columns])).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, "_first.*")
+    return df.groupBy(*keys).agg(
+        F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in columns]
+    )
 
 
 def ordinal_within(df: DataFrame, group: Sequence[str], order: str, name: str = "ordinal") -> DataFrame:
