@@ -252,6 +252,22 @@ def layout_listing_rows(listings: DataFrame, headers: DataFrame) -> DataFrame:
     return listings.select("tenant", "row_ord", cells.alias("cells"))
 
 
+def listing_columns(headers: DataFrame) -> list[tuple[int, str]]:
+    """(position, column title) for every template position; blank or repeated headers get 'column <p>'."""
+    rows = sorted((r["position"], r["header"]) for r in headers.collect())
+    width = max((p for p, _ in rows), default=0)
+    by_pos = dict(rows)
+    seen: set[str] = set()
+    out = []
+    for p in range(1, width + 1):
+        title = (by_pos.get(p) or "").strip()
+        if not title or title in seen:
+            title = f"column {p}"
+        seen.add(title)
+        out.append((p, title))
+    return out
+
+
 def first_rows_flag(catalog: DataFrame) -> DataFrame:
     """Staged catalog with lookup_row (the row lookups use) and rows_for_key."""
     first = catalog.filter(F.col("asin_key").isNotNull()).groupBy("tenant", "asin_key").agg(

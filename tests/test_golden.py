@@ -133,3 +133,15 @@ def test_strict_backfill_run_raises_before_writing(spark, folder, tmp_path):
     with pytest.raises(UnreadableBuySheetCost, match="line 11"):
         runs.cost_backfill_run(spark, folder, str(out), strict=True)
     assert not out.exists()
+
+
+def test_sync_run_writes_catalog_and_listing_csv(spark, folder, tmp_path):
+    out = str(tmp_path / "files")
+    runs.catalog_sync_run(spark, folder, out)
+    opts = {"header": True, "multiLine": True, "escape": '"'}
+    catalog = spark.read.options(**opts).csv(f"{out}/catalog_files/tenant=t1").collect()
+    assert [r["asin"] for r in catalog] == ["A1", "A2", "A2", "A9", "A3", "A6"]
+    feed = spark.read.options(**opts).csv(f"{out}/listing_files/tenant=t1")
+    assert feed.columns[:3] == ["Record Action", "Filler 2", "Your Search Term"]
+    assert "column 40" in feed.columns
+    assert [r["Your Search Term"] for r in feed.collect()] == ["A3", "A6"]
