@@ -93,42 +93,21 @@ def resolve_watermarks(registry: DataFrame, watermarks: DataFrame, per_tenant: b
 
     shared_mark is the valid date of '<pipeline>/*', else 2000-01-01; own_mark the valid
     date of '<pipeline>/<tenant>', else NULL. With ``per_tenant`` the mark is own_mark
-    when present; otherwise it is always the shared mark.
+    when present; otherwise it is always the shared mark. The shared marks are single
+    configuration values and enter the plan as literals; own marks join on tenant.
     """
     marks = mark_rows(watermarks)
-    pipelines = registry.sparkSession.createDataFrame([(p,) for p in PIPELINES], "pipeline string")
-    shared = (
-        pipelines.join(
-            marks.filter(F.col("scope") == "*").select("pipeline", F.col("mark").alias("_shared")),
-            "pipeline",
-            "left",
-        )
-        .select("pipeline", F.coalesce("_shared", F.lit(DEFAULT_MARK)).alias("shared_mark"))
-    )
-    own = marks.filter(F.col("mark_id") == F.concat(F.col("pipeline"), F.lit("/"), F.col("scope"))).select(
-        "pipeline", F.col("scope").alias("tenant"), F.col("mark").alias("own_mark")
-    )
     tenants = registry.select("tenant").distinct()
-    grid = _tenant_pipeline_grid(tenants, shared)
-    resolved = grid.join(own, ["tenant", "pipeline"], "left")
-    mark = F.coalesce("own_mark", "shared_mark") if per_tenant else F.col("shared_mark")
-    return resolved.select("tenant", "pipeline", "shared_mark", "own_mark", mark.alias("mark"))
-
-
-def _tenant_pipeline_grid(tenants: DataFrame, shared: DataFrame) -> DataFrame:
-    """Every tenant once per pipeline, as a union of one projection per pipeline.
-
-    ``shared`` holds one row per pipeline, so each branch joins a one-row table on the
-    pipeline literal.
-    """
     branches = []
-    for p in PIPELINES:
+    for pipeline in PIPELINES:
+        shared = F.lit(shared_mark(watermarks, pipeline))
+        own = marks.filter(
+            (F.col("pipeline") == pipeline) & (F.col("mark_id") == F.concat(F.lit(f"{pipeline}/"), F.col("scope")))
+        ).select(F.col("scope").alias("tenant"), F.col("mark").alias("own_mark"))
+        mark = F.coalesce("own_mark", shared) if per_tenant else shared
         branches.append(
-            tenants.select("tenant", F.lit(p).alias("pipeline")).join(
-                F.broadcast(shared.filter(F.col("pipeline") == p)), "pipeline"
+            tenants.join(own, "tenant", "left").select(
+                "tenant", F.lit(pipeline).alias("pipeline"), shared.alias("shared_mark"), "own_mark", mark.alias("mark")
             )
         )
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+    return branches[0].unionByName(branches[1])
