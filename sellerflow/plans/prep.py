@@ -27,11 +27,12 @@ def prep_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prep_batch(
-    spark: SparkSession, folder: str, staged: DataFrame | None = None
+    spark: SparkSession, folder: str, staged: DataFrame | None = None, watermarks: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, dt.date]:
     """(prep tenants, their staged lines dated on or after the prep mark, the mark)."""
     tenants = control.prep_tenants(sources.seller_registry(spark, folder))
-    mark = mark_of(spark, folder, "prep")
+    marks = watermarks if watermarks is not None else sources.watermarks(spark, folder)
+    mark = control.shared_mark(marks, "prep")
     staged = staged if staged is not None else staged_buy_sheet(spark, folder)
     batch = cat.since(cat.for_tenants(staged, tenants), mark)
     return tenants, batch, mark

@@ -16,7 +16,7 @@ from sellerflow.operators import control
 from sellerflow.operators.keys import first_per_key
 from sellerflow.operators.replay import replay_catalog
 from sellerflow.operators.report import report_lines
-from sellerflow.operators.staging import catalog_first_rows
+from sellerflow.operators.staging import catalog_first_rows, stage_catalog
 from sellerflow.plans.inputs import mark_of, staged_buy_sheet, staged_catalog
 from sellerflow.session import new_run_folder
 
@@ -46,15 +46,20 @@ def sync_inputs(
     salt: str = DEFAULT_SALT,
     all_tenants: bool = False,
     staged: DataFrame | None = None,
+    catalog: DataFrame | None = None,
+    watermarks: DataFrame | None = None,
 ) -> SyncInputs:
     """Classify the purchases a sync run sees.
 
     By default only sellers the registry serves (non-blank sheet) take part; with
     ``all_tenants`` every seller in the buy sheet does, as in the diagnostic jobs that
-    read no registry. ``staged`` may supply an already written staging table.
+    read no registry. ``staged`` may supply an already written staging table,
+    ``catalog`` and ``watermarks`` a stored catalog version and watermark table in
+    place of the folder's.
     """
     staged = (staged if staged is not None else staged_buy_sheet(spark, folder)).select(*SYNC_COLUMNS)
-    mark = mark_of(spark, folder, "sync")
+    marks = watermarks if watermarks is not None else sources.watermarks(spark, folder)
+    mark = control.shared_mark(marks, "sync")
     if all_tenants:
         tenants = staged.select("tenant").distinct().withColumn("report_to", F.lit(None).cast("string"))
         scoped = staged
@@ -62,9 +67,9 @@ def sync_inputs(
         tenants = control.sync_tenants(sources.seller_registry(spark, folder))
         scoped = cat.for_tenants(staged, tenants)
     candidates = cat.since(scoped, mark)
-    catalog = staged_catalog(spark, folder)
-    events = cat.classify(cat.sync_purchases(candidates), catalog_first_rows(catalog), salt)
-    return SyncInputs(mark, tenants, candidates, catalog, events)
+    book = stage_catalog(catalog) if catalog is not None else staged_catalog(spark, folder)
+    events = cat.classify(cat.sync_purchases(candidates), catalog_first_rows(book), salt)
+    return SyncInputs(mark, tenants, candidates, book, events)
 
 
 def catalog_sync_events(spark: SparkSession, folder: str) -> DataFrame:

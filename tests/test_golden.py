@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from fixtures import template_headers, write_folder
+from sellerflow import sinks
 from sellerflow.operators.backfill import UnreadableBuySheetCost
 from sellerflow.plans import backfill, prep, runs, sync
 
@@ -145,3 +146,15 @@ def test_sync_run_writes_catalog_and_listing_csv(spark, folder, tmp_path):
     assert feed.columns[:3] == ["Record Action", "Filler 2", "Your Search Term"]
     assert "column 40" in feed.columns
     assert [r["Your Search Term"] for r in feed.collect()] == ["A3", "A6"]
+
+
+def test_consecutive_sync_runs_chain_through_stores(spark, folder, tmp_path):
+    store, state = str(tmp_path / "catalog"), str(tmp_path / "state")
+    first = runs.catalog_sync_run(spark, folder, str(tmp_path / "r1"), catalog_store=store, state_store=state)
+    assert first.count() == 9
+    second = runs.catalog_sync_run(spark, folder, str(tmp_path / "r2"), catalog_store=store, state_store=state)
+    assert second.count() == 0
+    assert sinks.committed_versions(spark, store) == [1, 2]
+    assert sinks.read_snapshot(spark, store).count() == 6
+    marks = {r["mark_id"]: r["last_processed_date"] for r in sinks.read_snapshot(spark, state).collect()}
+    assert marks["sync/*"] == "2025-01-09" and marks["prep/*"] == "2025-01-01"
