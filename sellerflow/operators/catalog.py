@@ -225,25 +225,31 @@ def template_slots(headers: DataFrame) -> DataFrame:
 
 
 def check_template(headers: DataFrame) -> dict[str, int]:
-    """Validate the template up front; return {field column: 1-based position} for the named fields.
+    """Validate the template up front; return {field column: 1-based position} plus '_width'.
 
-    The template is one header row of fixed size, so its slots are read on the driver.
+    The template is one header row of fixed size, so it is read on the driver once.
     """
-    slots = {r["slot"]: r["position"] for r in template_slots(headers).collect()}
-    missing = sorted(s for s, p in slots.items() if p is None)
+    rows = headers.select("position", "header").collect()
+    first: dict[str, int] = {}
+    for r in sorted(rows, key=lambda r: r["position"]):
+        if r["header"] is not None:
+            first.setdefault(r["header"], r["position"])
+    present = {r["position"] for r in rows}
+    missing = [name for name, _ in LISTING_FIELDS if name not in first]
+    missing += [f"position {p}" for p, _ in LISTING_FIXED_CELLS if p not in present]
     if missing:
         raise InvalidListingTemplate(f"listing template lacks: {', '.join(missing)}")
-    width = headers.agg(F.max("position")).first()[0]
-    return {col: slots[name] for name, col in LISTING_FIELDS} | {"_width": int(width)}
+    return {col: first[name] for name, col in LISTING_FIELDS} | {"_width": max(present)}
 
 
-def layout_listing_rows(listings: DataFrame, headers: DataFrame) -> DataFrame:
+def layout_listing_rows(listings: DataFrame, headers: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
     """Lay each listing out as an array of template cells (index = position - 1).
 
     Fields go under their first matching header, 'No' and 'Unknown' to positions 55 and
-    58, and every other cell is ''.
+    58, and every other cell is ''. ``positions`` may pass a :func:`check_template`
+    result already computed.
     """
-    positions = check_template(headers)
+    positions = dict(positions or check_template(headers))
     width = positions.pop("_width")
     by_position: dict[int, Column] = {p: F.coalesce(F.col(c), F.lit("")) for c, p in positions.items()}
     for p, value in LISTING_FIXED_CELLS:

@@ -54,3 +54,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` (default: the default parallelism).
+
+    Only inputs whose scan yields fewer partitions - small tables stored in a few
+    row groups - are shuffled; a large input already has more partitions than cores
+    and passes through untouched. Spark sorts before a round-robin repartition, so a
+    retried task gets the same rows.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

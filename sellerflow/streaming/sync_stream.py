@@ -37,8 +37,12 @@ EVENT_SCHEMA = (
 
 
 def stream_events(batch: DataFrame, tenants: DataFrame, catalog: DataFrame, salt: str = "") -> DataFrame:
-    """Classify one micro-batch of lines against the catalog it starts from, in arrival order."""
-    staged = stage_buy_sheet(batch).filter(F.col("purchase_day").isNotNull())
+    """Classify one micro-batch of lines against the catalog it starts from, in arrival order.
+
+    The stream's start date is fixed at the default mark, so late back-dated lines are
+    classified when they land; lines without a readable date are left out.
+    """
+    staged = cat.since(stage_buy_sheet(batch), control.DEFAULT_MARK)
     purchases = cat.sync_purchases(cat.for_tenants(staged, tenants)).withColumn(
         ARRIVAL, F.struct("landed_at", "row_ord")
     )

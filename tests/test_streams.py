@@ -116,7 +116,7 @@ def test_sync_stream_matches_batch_in_arrival_order(spark, tmp_path, per_trigger
     got = spark.read.parquet(os.path.join(out, "events")).select(
         "tenant", "row_ord", "asin_key", "sku", "cost", "prior_cost", "action"
     )
-    staged = stage_buy_sheet(sources.buy_sheet(spark, folder)).filter(F.col("purchase_day").isNotNull())
+    staged = cat.since(stage_buy_sheet(sources.buy_sheet(spark, folder)), control.DEFAULT_MARK)
     tenants = control.sync_tenants(registry)
     purchases = cat.sync_purchases(cat.for_tenants(staged, tenants)).withColumn(
         "arrival", F.struct("landed_at", "row_ord")
