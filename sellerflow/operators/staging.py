@@ -15,6 +15,20 @@ from sellerflow.functions import (
     whole_number,
 )
 from sellerflow.operators.keys import first_per_key
+from sellerflow.sources.tables import BUY_SHEET_COLUMNS
+
+# Columns and types of a staged buy sheet: the raw cells plus the parsed ones.
+STAGED_COLUMNS = {
+    **BUY_SHEET_COLUMNS,
+    "purchase_ts": "timestamp_ntz",
+    "purchase_day": "date",
+    "asin_key": "string",
+    "cost": "double",
+    "sale_clean": "string",
+    "is_replen": "boolean",
+    "units": "bigint",
+}
+STAGED_SCHEMA = ", ".join(f"{c} {t}" for c, t in STAGED_COLUMNS.items())
 
 
 def stage_buy_sheet(raw: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from sellerflow.functions import (
     units_in_bundle,
 )
 from sellerflow.operators.catalog import first_rows_flag
+from sellerflow.operators.staging import STAGED_SCHEMA
 from sellerflow.plans.inputs import staged_buy_sheet, staged_catalog
 from sellerflow.session import new_run_folder
 
@@ -30,9 +31,13 @@ def write_staging(spark: SparkSession, folder: str, out: str) -> DataFrame:
     Returns the written table, read with the staged schema so that seller ids stay text.
     """
     path = posixpath.join(out, "staging")
-    staged = staged_buy_sheet(spark, folder)
-    staged.write.mode("errorifexists").partitionBy("tenant").parquet(path)
-    return spark.read.schema(staged.schema).parquet(path)
+    staged_buy_sheet(spark, folder).write.mode("errorifexists").partitionBy("tenant").parquet(path)
+    return read_staging(spark, path)
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """A typed staging table written by :func:`write_staging` (seller ids read as text)."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
 def ingest_buy_sheet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

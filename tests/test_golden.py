@@ -9,6 +9,7 @@ from fixtures import template_headers, write_folder
 from sellerflow import sinks
 from sellerflow.operators.backfill import UnreadableBuySheetCost
 from sellerflow.plans import backfill, prep, runs, sync
+from sellerflow.plans.ingest import ingest_buy_sheet
 
 LANDED = dt.datetime(2025, 1, 10, 9, 0, 0)
 SHEET = [
@@ -158,3 +159,10 @@ def test_consecutive_sync_runs_chain_through_stores(spark, folder, tmp_path):
     assert sinks.read_snapshot(spark, store).count() == 6
     marks = {r["mark_id"]: r["last_processed_date"] for r in sinks.read_snapshot(spark, state).collect()}
     assert marks["sync/*"] == "2025-01-09" and marks["prep/*"] == "2025-01-01"
+
+
+def test_runs_read_a_typed_staging_table(spark, folder, tmp_path):
+    staging_root = str(tmp_path / "ingest")
+    ingest_buy_sheet(spark, folder, staging_root)
+    events = runs.catalog_sync_run(spark, folder, str(tmp_path / "run"), staging=f"{staging_root}/staging")
+    assert sorted(r["row_ord"] for r in events.collect()) == [1, 2, 3, 4, 5, 6, 7, 10, 11]
