@@ -45,27 +45,19 @@ def cost_history(staged: DataFrame) -> DataFrame:
     of each partition is then compared with the last line of the previous partition
     through a table of one row per (partition, key).
     """
-    keyed = staged.filter(F.col("asin_key").isNotNull())
-    totals = keyed.groupBy("tenant", "asin_key").agg(F.count(F.lit(1)).alias("purchases"))
-    costed = keyed.filter(F.col("cost").isNotNull()).select("tenant", "asin_key", "row_ord", "cost")
-    firsts = first_per_key(costed, ["tenant", "asin_key"], "row_ord", ["cost"]).select(
-        "tenant", "asin_key", F.col("cost").alias("first_cost")
+    keyed = staged.filter(F.col("asin_key").isNotNull()).select("tenant", "asin_key", "row_ord", "cost")
+    costed_order = F.when(F.col("cost").isNotNull(), F.col("row_ord"))
+    stats = keyed.groupBy("tenant", "asin_key").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count("cost").alias("costed"),
+        F.min("cost").alias("min_cost"),
+        F.max("cost").alias("max_cost"),
+        F.min_by("cost", costed_order).alias("first_cost"),
+        F.max_by("cost", costed_order).alias("last_cost"),
     )
-    lasts = (
-        costed.groupBy("tenant", "asin_key")
-        .agg(
-            F.max(F.struct("row_ord", "cost")).alias("_last"),
-            F.count(F.lit(1)).alias("costed"),
-            F.min("cost").alias("min_cost"),
-            F.max("cost").alias("max_cost"),
-        )
-        .select("tenant", "asin_key", "costed", "min_cost", "max_cost", F.col("_last.cost").alias("last_cost"))
-    )
-    changes = count_changes(costed, ["tenant", "asin_key"], "row_ord", "cost")
-    stats = lasts.join(firsts, ["tenant", "asin_key"]).join(changes, ["tenant", "asin_key"], "left")
-    return totals.join(stats, ["tenant", "asin_key"], "left").select(
-        "tenant", "asin_key", "purchases",
-        F.coalesce("costed", F.lit(0)).cast("bigint").alias("costed"),
+    changes = count_changes(keyed.filter(F.col("cost").isNotNull()), ["tenant", "asin_key"], "row_ord", "cost")
+    return stats.join(changes, ["tenant", "asin_key"], "left").select(
+        "tenant", "asin_key", "purchases", F.col("costed").cast("bigint").alias("costed"),
         "min_cost", "max_cost", "first_cost", "last_cost",
         F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
     )
