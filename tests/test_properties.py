@@ -7,9 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from conftest import sf_dir
+from sellerflow import sources
+from sellerflow.operators import backfill as backfill_ops
 from sellerflow.operators import catalog as cat
-from sellerflow.operators.staging import catalog_first_rows, stage_buy_sheet, stage_catalog
+from sellerflow.operators.staging import catalog_first_rows, stage_buy_sheet, stage_catalog, stage_repricer
 from sellerflow.plans import analytics, backfill, control, ingest, prep, quality, sync
 from sellerflow.sources.tables import BUY_SHEET_COLUMNS, CATALOG_COLUMNS
 
@@ -93,3 +96,29 @@ def test_plans_have_no_cartesian_products_or_python_udfs(spark, job):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_sellers_do_not_affect_each_other(spark):
+    folder = sf_dir("sf0.01")
+    staged = stage_buy_sheet(sources.buy_sheet(spark, folder))
+    book = catalog_first_rows(stage_catalog(sources.catalog_rows(spark, folder)))
+    together = cat.classify(cat.sync_purchases(staged), book).select("tenant", "row_ord", "action", "prior_cost", "sku")
+    one = staged.select("tenant").distinct().orderBy("tenant").first()["tenant"]
+    alone = cat.classify(cat.sync_purchases(staged.filter(F.col("tenant") == one)), book).select(
+        "tenant", "row_ord", "action", "prior_cost", "sku"
+    )
+    assert rows_of_spark(alone) == rows_of_spark(together.filter(F.col("tenant") == one))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_backfill_keeps_rows_whatever_the_partitioning(spark, partitions):
+    folder = sf_dir("odd")
+    repricer = stage_repricer(sources.repricer_rows(spark, folder)).repartition(partitions)
+    purchases = stage_buy_sheet(sources.buy_sheet(spark, folder)).repartition(partitions)
+    out = backfill_ops.backfill_costs(repricer, purchases)
+    assert out.count() == sources.repricer_rows(spark, folder).count()
+    baseline = backfill_ops.backfill_costs(
+        stage_repricer(sources.repricer_rows(spark, folder)), stage_buy_sheet(sources.buy_sheet(spark, folder))
+    )
+    cols = ["tenant", "row_ord", "new_cost", "source_row_ord"]
+    assert rows_of_spark(out.select(*cols)) == rows_of_spark(baseline.select(*cols))
