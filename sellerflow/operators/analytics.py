@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.operators.keys import bounded_broadcast, first_per_key
+from sellerflow.operators.keys import bounded_broadcast
 
 
 def purchase_summary(staged: DataFrame) -> DataFrame:
