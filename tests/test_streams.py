@@ -15,7 +15,7 @@ from sellerflow.operators import control
 from sellerflow.operators.prep import to_prep_manifest
 from sellerflow.operators.quality import rejects
 from sellerflow.operators.staging import catalog_first_rows, stage_buy_sheet, stage_catalog
-from sellerflow.streaming import daily, prep_stream, rejects_stream, sync_stream
+from sellerflow.streaming import daily, prep_stream, rejects_stream, staging_stream, sync_stream
 
 PARTS = 5
 
@@ -128,3 +128,19 @@ def test_sync_stream_matches_batch_in_arrival_order(spark, tmp_path, per_trigger
     versions = sorted(int(n) for n in os.listdir(os.path.join(out, "catalog", "_commits")) if n.isdigit())
     final = spark.read.parquet(os.path.join(out, "catalog", f"v={versions[-1]}"))
     assert final.count() == catalog.count() + want.filter(F.col("action") == "NEW").count()
+
+
+def test_incremental_staging_adds_each_line_once(spark, tmp_path):
+    folder = sf_dir("sf0.001")
+    landing, rest = staged_landing(tmp_path)
+    table, checkpoint = staging_stream.staging_paths(str(tmp_path / "store"))
+    staging_stream.update_staging(spark, landing, table, checkpoint, max_files_per_trigger=1)
+    first = staging_stream.read_staging_table(spark, table).count()
+    land_rest(landing, rest)
+    staging_stream.update_staging(spark, landing, table, checkpoint, max_files_per_trigger=1)
+    staging_stream.update_staging(spark, landing, table, checkpoint)
+    got = staging_stream.read_staging_table(spark, table)
+    want = stage_buy_sheet(sources.buy_sheet(spark, folder))
+    assert 0 < first < got.count()
+    cols = ["tenant", "row_ord", "purchase_ts", "asin_key", "cost", "is_replen"]
+    assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))
