@@ -13,7 +13,7 @@ from sellerflow import sinks, sources
 from sellerflow.functions import format_money, format_signed, generate_sku
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
-from sellerflow.operators.keys import first_per_key
+from sellerflow.operators.keys import bounded_broadcast, first_per_key
 from sellerflow.operators.replay import replay_catalog
 from sellerflow.operators.report import report_lines
 from sellerflow.operators.staging import catalog_first_rows, stage_catalog
@@ -48,6 +48,7 @@ def sync_inputs(
     staged: DataFrame | None = None,
     catalog: DataFrame | None = None,
     watermarks: DataFrame | None = None,
+    per_tenant: bool = False,
 ) -> SyncInputs:
     """Classify the purchases a sync run sees.
 
@@ -55,7 +56,8 @@ def sync_inputs(
     ``all_tenants`` every seller in the buy sheet does, as in the diagnostic jobs that
     read no registry. ``staged`` may supply an already written staging table,
     ``catalog`` and ``watermarks`` a stored catalog version and watermark table in
-    place of the folder's.
+    place of the folder's. With ``per_tenant`` each registry seller starts from its own
+    stored mark ('sync/<tenant>') when it has one, else from the shared mark.
     """
     staged = (staged if staged is not None else staged_buy_sheet(spark, folder)).select(*SYNC_COLUMNS)
     marks = watermarks if watermarks is not None else sources.watermarks(spark, folder)
@@ -66,7 +68,16 @@ def sync_inputs(
     else:
         tenants = control.sync_tenants(sources.seller_registry(spark, folder))
         scoped = cat.for_tenants(staged, tenants)
-    candidates = cat.since(scoped, mark)
+    if per_tenant and not all_tenants:
+        own = control.resolve_watermarks(sources.seller_registry(spark, folder), marks, per_tenant=True)
+        own = own.filter(F.col("pipeline") == "sync").select("tenant", F.col("mark").alias("_mark"))
+        candidates = (
+            scoped.join(bounded_broadcast(own), "tenant")
+            .filter(F.col("purchase_day") >= F.col("_mark"))
+            .drop("_mark")
+        )
+    else:
+        candidates = cat.since(scoped, mark)
     book = stage_catalog(catalog) if catalog is not None else staged_catalog(spark, folder)
     events = cat.classify(cat.sync_purchases(candidates), catalog_first_rows(book), salt)
     return SyncInputs(mark, tenants, candidates, book, events)

@@ -166,3 +166,24 @@ def test_runs_read_a_typed_staging_table(spark, folder, tmp_path):
     ingest_buy_sheet(spark, folder, staging_root)
     events = runs.catalog_sync_run(spark, folder, str(tmp_path / "run"), staging=f"{staging_root}/staging")
     assert sorted(r["row_ord"] for r in events.collect()) == [1, 2, 3, 4, 5, 6, 7, 10, 11]
+
+
+def test_per_seller_marks(spark, tmp_path):
+    """Two made-up sellers: t2 has its own later mark, t1 falls back to the shared one."""
+    landed = dt.datetime(2025, 2, 1)
+    buy = [
+        {"row_ord": i, "tenant": t, "landed_at": landed, "source_file": "x", "purchase_date": d, "asin": "A1",
+         "cogs": "$1.00", "sale_price": "$2.00"}
+        for i, (t, d) in enumerate([("t1", "2025-01-02"), ("t1", "2025-01-20"), ("t2", "2025-01-02"), ("t2", "2025-01-25")])
+    ]
+    registry = [{"tenant": t, "sheet_ref": "s", "email": "e@example.net"} for t in ("t1", "t2")]
+    marks = [
+        {"mark_id": "sync/*", "pipeline": "sync", "scope": "*", "last_processed_date": "2025-01-01"},
+        {"mark_id": "sync/t2", "pipeline": "sync", "scope": "t2", "last_processed_date": "2025-01-10"},
+    ]
+    folder = write_folder(str(tmp_path / "in"), buy, [], [], registry, marks, template_headers())
+    out = str(tmp_path / "run")
+    events = runs.catalog_sync_run(spark, folder, out, per_tenant_marks=True)
+    assert sorted((r["tenant"], r["row_ord"]) for r in events.collect()) == [("t1", 0), ("t1", 1), ("t2", 3)]
+    stored = {r["mark_id"]: r["last_processed_date"] for r in spark.read.parquet(f"{out}/watermarks/v=1").collect()}
+    assert stored == {"sync/*": "2025-01-01", "sync/t1": "2025-01-20", "sync/t2": "2025-01-25"}
