@@ -12,6 +12,7 @@ from sellerflow import sources
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
 from sellerflow.operators.columns import conform_columns
+from sellerflow.operators.keys import bounded_broadcast
 from sellerflow.operators.prep import to_prep_manifest
 from sellerflow.plans.inputs import mark_of, staged_buy_sheet
 from sellerflow.sources.tables import SHEET_TEXT_COLUMNS
@@ -27,14 +28,33 @@ def prep_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prep_batch(
-    spark: SparkSession, folder: str, staged: DataFrame | None = None, watermarks: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    staged: DataFrame | None = None,
+    watermarks: DataFrame | None = None,
+    per_tenant: bool = False,
 ) -> tuple[DataFrame, DataFrame, dt.date]:
-    """(prep tenants, their staged lines dated on or after the prep mark, the mark)."""
-    tenants = control.prep_tenants(sources.seller_registry(spark, folder))
+    """(prep tenants, their staged lines dated on or after the prep mark, the shared mark).
+
+    With ``per_tenant`` each seller starts from its own 'prep/<tenant>' mark when it has
+    one.
+    """
+    registry = sources.seller_registry(spark, folder)
+    tenants = control.prep_tenants(registry)
     marks = watermarks if watermarks is not None else sources.watermarks(spark, folder)
     mark = control.shared_mark(marks, "prep")
     staged = staged if staged is not None else staged_buy_sheet(spark, folder)
-    batch = cat.since(cat.for_tenants(staged, tenants), mark)
+    scoped = cat.for_tenants(staged, tenants)
+    if per_tenant:
+        own = control.resolve_watermarks(registry, marks, per_tenant=True)
+        own = own.filter(F.col("pipeline") == "prep").select("tenant", F.col("mark").alias("_mark"))
+        batch = (
+            scoped.join(bounded_broadcast(own), "tenant")
+            .filter(F.col("purchase_day") >= F.col("_mark"))
+            .drop("_mark")
+        )
+    else:
+        batch = cat.since(scoped, mark)
     return tenants, batch, mark
 
 

@@ -187,3 +187,24 @@ def test_per_seller_marks(spark, tmp_path):
     assert sorted((r["tenant"], r["row_ord"]) for r in events.collect()) == [("t1", 0), ("t1", 1), ("t2", 3)]
     stored = {r["mark_id"]: r["last_processed_date"] for r in spark.read.parquet(f"{out}/watermarks/v=1").collect()}
     assert stored == {"sync/*": "2025-01-01", "sync/t1": "2025-01-20", "sync/t2": "2025-01-25"}
+
+
+def test_per_seller_prep_marks(spark, tmp_path):
+    """Made-up sellers: t2's own mark hides its older line; both own marks move to the run date."""
+    landed = dt.datetime(2025, 2, 1)
+    buy = [
+        {"row_ord": i, "tenant": t, "landed_at": landed, "source_file": "x", "purchase_date": d, "asin": "A1"}
+        for i, (t, d) in enumerate([("t1", "2025-01-02"), ("t2", "2025-01-02"), ("t2", "2025-01-25")])
+    ]
+    registry = [{"tenant": t, "sheet_ref": "s", "email": f"{t}@example.net"} for t in ("t1", "t2")]
+    marks = [
+        {"mark_id": "prep/*", "pipeline": "prep", "scope": "*", "last_processed_date": "2025-01-01"},
+        {"mark_id": "prep/t2", "pipeline": "prep", "scope": "t2", "last_processed_date": "2025-01-10"},
+    ]
+    folder = write_folder(str(tmp_path / "in"), buy, [], [], registry, marks, template_headers())
+    out = str(tmp_path / "run")
+    rows = runs.prep_manifest_run(spark, folder, out, run_ts=dt.datetime(2025, 2, 2, 12, tzinfo=dt.timezone.utc),
+                                  per_tenant_marks=True)
+    assert sorted((r["tenant"], r["row_ord"]) for r in rows.collect()) == [("t1", 0), ("t2", 2)]
+    stored = {r["mark_id"]: r["last_processed_date"] for r in spark.read.parquet(f"{out}/watermarks/v=1").collect()}
+    assert stored == {"prep/*": "2025-01-01", "prep/t1": "2025-02-02", "prep/t2": "2025-02-02"}
