@@ -64,5 +64,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     and passes through untouched. Spark sorts before a round-robin repartition, so a
     retried task gets the same rows.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    try:
+        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions that expose no RDDs (remote clients) leave partitioning to the server.
+        return df
+    return df.repartition(n) if current < n else df

@@ -2,7 +2,9 @@
 
 Micro-batch n reads the newest committed catalog version not above n, classifies its
 lines against it in arrival order (landed_at, then row_ord), writes its events and
-listing rows, and commits catalog version n + 1. Version 0 is the stored catalog. A
+listing rows, and commits catalog version n + 1 when it changed the catalog (a batch
+without new products or filled costs commits nothing). Version 0 is the stored
+catalog. A
 batch replayed after a failure therefore reads the catalog from before itself and
 rewrites the same outputs; the result does not depend on where batches split,
 because a key's settled cost only moves from unknown to known and every earlier
@@ -73,8 +75,12 @@ def start_sync_stream(
         write_batch(events, events_root, batch_id)
         written = session.read.schema(EVENT_SCHEMA).parquet(posixpath.join(events_root, f"batch_id={batch_id}"))
         write_batch(cat.listing_rows(written), posixpath.join(out, "listing"), batch_id)
-        after = cat.upsert_catalog(before, written, order=ARRIVAL).drop("appended")
-        sinks.write_snapshot(after, catalog_root, batch_id + 1)
+        changes = written.filter(
+            (F.col("action") == "NEW") | ((F.col("action") == "FILL") & F.col("cost").isNotNull())
+        )
+        if changes.take(1):
+            after = cat.upsert_catalog(before, written, order=ARRIVAL).drop("appended")
+            sinks.write_snapshot(after, catalog_root, batch_id + 1)
 
     run_available(lines, posixpath.join(out, "_checkpoint"), handle)
 
