@@ -1,6 +1,7 @@
 """The streaming jobs give the batch result whatever the micro-batch split, across a
 restart, and when the last micro-batch is replayed after a lost commit."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from conftest import sf_dir
-from sellerflow import sources
+from fixtures import write_folder, write_table
+from sellerflow import sinks, sources
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
 from sellerflow.operators.prep import to_prep_manifest
 from sellerflow.operators.quality import rejects
 from sellerflow.operators.staging import catalog_first_rows, stage_buy_sheet, stage_catalog
+from sellerflow.sources.tables import BUY_SHEET_COLUMNS
 from sellerflow.streaming import daily, prep_stream, rejects_stream, staging_stream, sync_stream
 
 PARTS = 5
@@ -144,3 +147,28 @@ def test_incremental_staging_adds_each_line_once(spark, tmp_path):
     assert 0 < first < got.count()
     cols = ["tenant", "row_ord", "purchase_ts", "asin_key", "cost", "is_replen"]
     assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))
+
+
+def test_sync_stream_commits_versions_only_for_changes(spark, tmp_path):
+    """Made-up seller: the first landed file repeats a known cost, the second adds a product."""
+    folder = write_folder(
+        str(tmp_path / "tables"),
+        catalog=[{"row_ord": 1, "tenant": "t1", "asin": "K1", "sku": "S1", "cost": 1.0}],
+        registry=[{"tenant": "t1", "sheet_ref": "s", "email": "e@example.net"}],
+    )
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first = [{"row_ord": 1, "tenant": "t1", "landed_at": dt.datetime(2025, 1, 1), "source_file": "a",
+              "purchase_date": "2025-01-01", "asin": "K1", "cogs": "$1.00", "sale_price": "$3.00"}]
+    second = [{"row_ord": 2, "tenant": "t1", "landed_at": dt.datetime(2025, 1, 2), "source_file": "b",
+               "purchase_date": "2025-01-02", "asin": "K2", "cogs": "$2.00", "sale_price": "$3.00"}]
+    write_table(str(landing), "part-0", BUY_SHEET_COLUMNS, first)
+    write_table(str(landing), "part-1", BUY_SHEET_COLUMNS, second)
+    out = str(tmp_path / "out")
+    sync_stream.start_sync_stream(
+        spark, str(landing), sources.seller_registry(spark, folder), sources.catalog_rows(spark, folder), out,
+        max_files_per_trigger=1,
+    )
+    assert sinks.committed_versions(spark, os.path.join(out, "catalog")) == [0, 2]
+    final = spark.read.parquet(os.path.join(out, "catalog", "v=2"))
+    assert sorted((r["row_ord"], r["asin"], r["cost"]) for r in final.collect()) == [(1, "K1", 1.0), (2, "K2", 2.0)]
