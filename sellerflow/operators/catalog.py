@@ -20,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from sellerflow.functions import generate_sku, listing_price
 from sellerflow.operators.keys import bounded_broadcast, first_per_key, ordinal_within
@@ -179,7 +180,8 @@ def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord"
     Adds ``appended``.
     """
     existing = apply_cost_fills(catalog, events, order).select(*CATALOG_OUTPUT, F.lit(False).alias("appended"))
-    ranked = ordinal_within(new_catalog_rows(events, order), ["tenant"], "_seq", "_n")
+    new_rows = new_catalog_rows(events, order)
+    ranked = ordinal_within(new_rows, ["tenant"], "_seq", "_n", bucket_key=_order_number(new_rows, "_seq"))
     top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
     appended = ranked.join(top, "tenant", "left").select(
         "tenant",
@@ -191,6 +193,18 @@ def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord"
     return existing.unionByName(appended)
 
 
+def _order_number(df: DataFrame, column: str) -> Column:
+    """A number that never decreases along ``column``: the column itself, or for an
+    arrival struct (landed_at, row_ord) the landing time in whole seconds."""
+    if isinstance(df.schema[column].dataType, StructType):
+        ts = F.col(column).getField(df.schema[column].dataType.fields[0].name)
+        days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+        if isinstance(df.schema[column].dataType.fields[0].dataType, DateType):
+            return days
+        return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.col(column)
+
+
 def listing_rows(events: DataFrame) -> DataFrame:
     """One listing-feed row per NEW event with the marketplace fields the template needs."""
     return new_product_events(events).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,27 +21,46 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     )
 
 
-def ordinal_within(df: DataFrame, group: Sequence[str], order: str, name: str = "ordinal") -> DataFrame:
+def ordinal_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    name: str = "ordinal",
+    bucket_key: Column | None = None,
+    rows_per_bucket: int = 1_000_000,
+) -> DataFrame:
     """Add the 0-based position of each row within its group in ``order`` order.
 
-    A window partitioned by the group would put a whole seller into one task. Instead
-    the rows are range-partitioned on (group, order), which splits even a hot group
-    evenly; each partition numbers its rows locally with
-    ``monotonically_increasing_id``, and a table with one row per (partition, group)
-    (at most partitions + groups rows, so safe to broadcast) supplies the offsets.
-    ``order`` must be unique within the group so retries reproduce the same order.
+    A window over the group would put a whole seller into one task. Instead each group
+    is cut into buckets of about ``rows_per_bucket`` rows by equal-width ranges of
+    ``bucket_key`` (a number that never decreases along ``order``; ``order`` itself by
+    default), taken from one exact aggregate per group. Rows are numbered inside
+    (group, bucket) and a small table of bucket sizes supplies each bucket's offset.
+    Every step is a pure function of the data, so retries and re-evaluations agree.
+    ``order`` must be unique within the group.
     """
-    ranged = df.repartitionByRange(*group, order).sortWithinPartitions(*group, order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_pid", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    key = (F.col(order) if bucket_key is None else bucket_key).cast("long")
+    keyed = df.withColumn("_bk", key)
+    stats = keyed.groupBy(*group).agg(
+        F.min("_bk").alias("_lo"), F.max("_bk").alias("_hi"), F.count(F.lit(1)).alias("_rows")
     )
+    buckets = F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
+    stats = stats.select(
+        *group, "_lo", ((F.col("_hi") - F.col("_lo")) / buckets).cast("long").alias("_w")
+    ).withColumn("_w", F.col("_w") + 1)
+    bucketed = keyed.join(bounded_broadcast(stats), list(group)).withColumn(
+        "_b", F.floor((F.col("_bk") - F.col("_lo")) / F.col("_w")).cast("long")
+    )
+    local = bucketed.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(order)) - 1
+    )
+    sizes = bucketed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (
-        tagged.join(F.broadcast(offsets), ["_pid", *group])
-        .withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first")).cast("bigint"))
-        .drop("_pid", "_mid", "_first", "_before")
+        local.join(bounded_broadcast(offsets), [*group, "_b"])
+        .withColumn(name, (F.col("_before") + F.col("_r")).cast("bigint"))
+        .drop("_bk", "_lo", "_w", "_b", "_r", "_before")
     )
 
 

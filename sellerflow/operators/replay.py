@@ -79,7 +79,10 @@ def replay_catalog(staged: DataFrame, catalog: DataFrame, start: dt.date, salt:
 
     new_keys = first_line.join(lookup.select("tenant", "asin_key"), ["tenant", "asin_key"], "left_anti")
     ordered = new_keys.withColumn("_seq", F.struct("landed_day", "row_ord"))
-    ranked = ordinal_within(ordered, ["tenant"], "_seq", "_n").join(settled, ["tenant", "asin_key"], "left")
+    day_number = F.datediff("landed_day", F.lit("1970-01-01").cast("date"))
+    ranked = ordinal_within(ordered, ["tenant"], "_seq", "_n", bucket_key=day_number).join(
+        settled, ["tenant", "asin_key"], "left"
+    )
     top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
     appended = ranked.join(top, "tenant", "left").select(
         "tenant",

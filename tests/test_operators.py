@@ -27,8 +27,9 @@ def hot(spark):
     )
 
 
-def test_ordinal_within_equals_row_number(spark, hot):
-    got = ordinal_within(hot, ["g"], "o", "n").select("g", "o", "n")
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 97])
+def test_ordinal_within_equals_row_number(spark, hot, rows_per_bucket):
+    got = ordinal_within(hot, ["g"], "o", "n", rows_per_bucket=rows_per_bucket).select("g", "o", "n")
     want = hot.select("g", "o", (F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1).alias("n"))
     assert rows_of_spark(got) == rows_of_spark(want)
 
