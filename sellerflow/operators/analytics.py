@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.operators.keys import bounded_broadcast
+from sellerflow.operators.keys import bounded_broadcast, with_buckets
 
 
 def purchase_summary(staged: DataFrame) -> DataFrame:
@@ -63,29 +63,31 @@ def cost_history(staged: DataFrame) -> DataFrame:
     )
 
 
-def count_changes(df: DataFrame, group: list[str], order: str, value: str) -> DataFrame:
+def count_changes(
+    df: DataFrame, group: list[str], order: str, value: str, rows_per_bucket: int = 1_000_000
+) -> DataFrame:
     """Per group, how many rows hold a value different from the previous row's (in ``order``).
 
-    Rows are range-partitioned on (group, order) so no task holds more than its share
-    even when one group is most of the data. Inside a partition, ``lag`` over
-    (partition, group) compares neighbours; each partition's first row per group is
-    compared with the previous partition's last row through a small boundary table.
+    Groups are cut into the deterministic buckets of :func:`with_buckets`, so a hot
+    group is split across tasks. Inside a bucket, ``lag`` compares neighbours; each
+    bucket's first row is compared with the previous bucket's last row through a table
+    of one row per (group, bucket).
     """
-    ranged = df.repartitionByRange(*group, order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", *group).orderBy(order)
-    local = ranged.withColumn("_prev", F.lag(value).over(w))
+    bucketed = with_buckets(df, group, order, rows_per_bucket=rows_per_bucket)
+    w = Window.partitionBy(*group, "_b").orderBy(order)
+    local = bucketed.withColumn("_prev", F.lag(value).over(w))
     inner = local.groupBy(*group).agg(
         F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(value))).alias("_inner")
     )
-    edges = local.groupBy("_pid", *group).agg(
-        F.min(F.struct(order, value)).alias("_head"), F.max(F.struct(order, value)).alias("_tail")
+    edges = bucketed.groupBy(*group, "_b").agg(
+        F.min_by(value, order).alias("_head"), F.max_by(value, order).alias("_tail")
     )
-    seq = Window.partitionBy(*group).orderBy("_pid")
+    seq = Window.partitionBy(*group).orderBy("_b")
     crossings = (
         edges.withColumn("_before", F.lag("_tail").over(seq))
         .filter(F.col("_before").isNotNull())
         .groupBy(*group)
-        .agg(F.count_if(F.col("_before")[value] != F.col("_head")[value]).alias("_cross"))
+        .agg(F.count_if(F.col("_before") != F.col("_head")).alias("_cross"))
     )
     return inner.join(crossings, group, "left").select(
         *group, (F.col("_inner") + F.coalesce("_cross", F.lit(0))).alias("changes")

@@ -21,23 +21,20 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     )
 
 
-def ordinal_within(
+def with_buckets(
     df: DataFrame,
     group: Sequence[str],
     order: str,
-    name: str = "ordinal",
     bucket_key: Column | None = None,
     rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
-    """Add the 0-based position of each row within its group in ``order`` order.
+    """Add ``_b``: a bucket number that never decreases along ``order`` within each group.
 
-    A window over the group would put a whole seller into one task. Instead each group
-    is cut into buckets of about ``rows_per_bucket`` rows by equal-width ranges of
+    Each group is cut into about rows / ``rows_per_bucket`` equal-width ranges of
     ``bucket_key`` (a number that never decreases along ``order``; ``order`` itself by
-    default), taken from one exact aggregate per group. Rows are numbered inside
-    (group, bucket) and a small table of bucket sizes supplies each bucket's offset.
-    Every step is a pure function of the data, so retries and re-evaluations agree.
-    ``order`` must be unique within the group.
+    default), taken from one exact aggregate per group (a table of one row per group,
+    broadcast after a size check). A hot group is thereby split across many buckets,
+    and every step is a pure function of the data, so retries agree.
     """
     key = (F.col(order) if bucket_key is None else bucket_key).cast("long")
     keyed = df.withColumn("_bk", key)
@@ -45,12 +42,29 @@ def ordinal_within(
         F.min("_bk").alias("_lo"), F.max("_bk").alias("_hi"), F.count(F.lit(1)).alias("_rows")
     )
     buckets = F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
-    stats = stats.select(
-        *group, "_lo", ((F.col("_hi") - F.col("_lo")) / buckets).cast("long").alias("_w")
-    ).withColumn("_w", F.col("_w") + 1)
-    bucketed = keyed.join(bounded_broadcast(stats), list(group)).withColumn(
-        "_b", F.floor((F.col("_bk") - F.col("_lo")) / F.col("_w")).cast("long")
+    stats = stats.select(*group, "_lo", (((F.col("_hi") - F.col("_lo")) / buckets).cast("long") + 1).alias("_w"))
+    return (
+        keyed.join(bounded_broadcast(stats), list(group))
+        .withColumn("_b", F.floor((F.col("_bk") - F.col("_lo")) / F.col("_w")).cast("long"))
+        .drop("_bk", "_lo", "_w")
     )
+
+
+def ordinal_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    name: str = "ordinal",
+    bucket_key: Column | None = None,
+    rows_per_bucket: int = 1_000_000,
+) -> DataFrame:
+    """Add the 0-based position of each row within its group in ``order`` order.
+
+    A window over the group would put a whole seller into one task. Instead rows are
+    numbered inside the buckets of :func:`with_buckets`, and a small table of bucket
+    sizes supplies each bucket's offset. ``order`` must be unique within the group.
+    """
+    bucketed = with_buckets(df, group, order, bucket_key, rows_per_bucket)
     local = bucketed.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(order)) - 1
     )
@@ -60,7 +74,7 @@ def ordinal_within(
     return (
         local.join(bounded_broadcast(offsets), [*group, "_b"])
         .withColumn(name, (F.col("_before") + F.col("_r")).cast("bigint"))
-        .drop("_bk", "_lo", "_w", "_b", "_r", "_before")
+        .drop("_b", "_r", "_before")
     )
 
 

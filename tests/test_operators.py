@@ -34,9 +34,10 @@ def test_ordinal_within_equals_row_number(spark, hot, rows_per_bucket):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_count_changes_equals_lag(spark, hot):
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 89])
+def test_count_changes_equals_lag(spark, hot, rows_per_bucket):
     vals = hot.filter(F.col("v").isNotNull())
-    got = analytics.count_changes(vals, ["g"], "o", "v")
+    got = analytics.count_changes(vals, ["g"], "o", "v", rows_per_bucket=rows_per_bucket)
     prev = F.lag("v").over(Window.partitionBy("g").orderBy("o"))
     want = vals.withColumn("p", prev).groupBy("g").agg(
         F.count_if(F.col("p").isNotNull() & (F.col("p") != F.col("v"))).alias("changes")
