@@ -32,9 +32,10 @@ def with_buckets(
 
     Each group is cut into about rows / ``rows_per_bucket`` equal-width ranges of
     ``bucket_key`` (a number that never decreases along ``order``; ``order`` itself by
-    default), taken from one exact aggregate per group (a table of one row per group,
-    broadcast after a size check). A hot group is thereby split across many buckets,
-    and every step is a pure function of the data, so retries agree.
+    default), taken from one exact aggregate per group. That table has one row per
+    group (callers group by seller), so it is broadcast without a counting pass. A hot
+    group is thereby split across many buckets, and every step is a pure function of
+    the data, so retries agree.
     """
     key = (F.col(order) if bucket_key is None else bucket_key).cast("long")
     keyed = df.withColumn("_bk", key)
@@ -44,7 +45,7 @@ def with_buckets(
     buckets = F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
     stats = stats.select(*group, "_lo", (((F.col("_hi") - F.col("_lo")) / buckets).cast("long") + 1).alias("_w"))
     return (
-        keyed.join(bounded_broadcast(stats), list(group))
+        keyed.join(F.broadcast(stats), list(group))
         .withColumn("_b", F.floor((F.col("_bk") - F.col("_lo")) / F.col("_w")).cast("long"))
         .drop("_bk", "_lo", "_w")
     )
@@ -61,8 +62,9 @@ def ordinal_within(
     """Add the 0-based position of each row within its group in ``order`` order.
 
     A window over the group would put a whole seller into one task. Instead rows are
-    numbered inside the buckets of :func:`with_buckets`, and a small table of bucket
-    sizes supplies each bucket's offset. ``order`` must be unique within the group.
+    numbered inside the buckets of :func:`with_buckets`, and a table of bucket sizes
+    (at most groups + rows / ``rows_per_bucket`` rows, so broadcast) supplies each
+    bucket's offset. ``order`` must be unique within the group.
     """
     bucketed = with_buckets(df, group, order, bucket_key, rows_per_bucket)
     local = bucketed.withColumn(
@@ -72,7 +74,7 @@ def ordinal_within(
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return (
-        local.join(bounded_broadcast(offsets), [*group, "_b"])
+        local.join(F.broadcast(offsets), [*group, "_b"])
         .withColumn(name, (F.col("_before") + F.col("_r")).cast("bigint"))
         .drop("_b", "_r", "_before")
     )
