@@ -10,8 +10,8 @@ within their class, which Spark computes without bringing a class together.
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from sellerflow.llm.batches import map_column, save
 
+STOPS = ".,;:!?"
 REMEMBERED = 700_000  # chunks of text whose ids a worker remembers
 CLASS_WIDTH = 16  # tokens: lengths are rounded up to a multiple of this for the plan
 RANK_ROWS = 20_000  # pieces ranked together in one window partition
@@ -29,31 +30,41 @@ RANK_ROWS = 20_000  # pieces ranked together in one window partition
 class ChunkTokenizer:
     """Token ids of whole texts from remembered ids of their space-separated chunks.
 
-    Exact for tokenizers that split at white space and drop it.
+    Exact for tokenizers that split at white space, drop it, and part words from punctuation.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
-        # str.split() also cuts at these, which are not white space to the tokenizer.
-        self.unusual = re.compile("[\x1c-\x1f]")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        chunks = [[t] if self.unusual.search(t) else t.split() for t in texts]
-        new = list({c for row in chunks for c in row}.difference(known))
+    def learn(self, chunks: set[str]) -> None:
+        """Remember the ids of new chunks; a word before a stop is encoded without it."""
+        words = {c: w for c in chunks if (w := c.rstrip(STOPS)) and w != c and w[-1].isalnum()}
+        new = chunks.difference(words).union(words.values(), {c[len(w) :] for c, w in words.items()})
+        new = list(new.difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in encoded], strict=True))
-        texts_ids = [b"".join([known[c] for c in row]) for row in chunks]
-        for c in new:
-            if len(c) > 64:
-                del known[c]
-        return texts_ids
+            self.known.update(zip(part, [array("I", e.ids).tobytes() for e in encoded], strict=True))
+        self.known.update({c: self.known[w] + self.known[c[len(w) :]] for c, w in words.items()})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as native unsigned 32-bit numbers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        # str.split() also cuts at four control characters that are no white space to the tokenizer.
+        chunks = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
+        ids = [list(map(self.known.get, row)) for row in chunks]
+        gaps = [[i for i, known in enumerate(row) if known is None] for row in ids]
+        new = {row[i] for row, missing in zip(chunks, gaps, strict=True) for i in missing}
+        self.learn(new)
+        for row, found, missing in zip(chunks, ids, gaps, strict=True):
+            for i in missing:
+                found[i] = self.known[row[i]]
+        for chunk in new:
+            if len(chunk) > 64:
+                del self.known[chunk]
+        return [b"".join(row) for row in ids]
 
 
 @lru_cache(maxsize=2)
