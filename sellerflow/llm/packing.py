@@ -10,6 +10,7 @@ within their class, which Spark computes without bringing a class together.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from functools import lru_cache
@@ -69,7 +70,8 @@ class ChunkTokenizer:
 
 @lru_cache(maxsize=2)
 def loaded(definition: str) -> ChunkTokenizer:
-    """One tokenizer per worker process."""
+    """One tokenizer per worker process, without threads of its own: Spark already uses every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkTokenizer(definition)
 
 

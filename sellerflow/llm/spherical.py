@@ -23,6 +23,7 @@ from sellerflow.llm.batches import save
 from sellerflow.llm.components import connected_components, spanning_links
 
 SHARE = 512  # vectors that should share a filter
+NEAR_BEST = 0.85  # a vector also passes filters with this share of its highest inner product
 BLOCK = 1_024  # most vectors of a filter compared in one group; fuller filters make more groups
 
 
@@ -43,7 +44,8 @@ class ProductCode:
             inside = cap + 1 / (cap + 1)  # where a vector in the cap lies on average
             caught = -np.log(1 - recall) / normal.cdf((similarity * inside - cap) / spread)
         self.words = int(np.ceil(filters ** (1 / blocks)))
-        self.threshold = normal.inv_cdf(1 - min(0.25, caught / self.words**blocks)) / width**0.5
+        # Sums of few code words vary more from vector to vector than the estimate allows for.
+        self.threshold = normal.inv_cdf(1 - min(0.5, 2 * caught / self.words**blocks)) / width**0.5
         random = np.random.default_rng(seed)
         self.codes = []
         for a, b in zip(self.cuts, self.cuts[1:]):
@@ -53,14 +55,14 @@ class ProductCode:
             self.codes.append(code / np.maximum(norms, 1e-12) * ((b - a) / width) ** 0.5)
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) of every filter that a unit vector passes, and always its best one.
+        """(row, filter) of every filter that a unit vector passes, and of those close to its best one.
 
         Code words are added block by block; a start is followed only while the best words of the
         remaining blocks could still lift it over the threshold.
         """
         scores = [units[:, a:b] @ code.T for a, b, code in zip(self.cuts, self.cuts[1:], self.codes)]
         most = np.array([s.max(axis=1) for s in scores])
-        threshold = np.minimum(self.threshold, most.sum(axis=0) - 1e-9)
+        threshold = np.minimum(self.threshold, NEAR_BEST * most.sum(axis=0))
         row, number, total = np.arange(len(units)), np.zeros(len(units), "i8"), np.zeros(len(units))
         for i, score in enumerate(scores):
             sums = total[:, None] + score[row]
