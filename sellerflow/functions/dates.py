@@ -25,11 +25,12 @@ def parse_timestamp(c) -> Column:
     """
     s = strip_ws(_col(c))
     has_time = F.length(s) > 10
+    second = _int(F.substring(s, 18, 2))  # Spark would carry a second 60 over to the next minute
     iso = F.try_make_timestamp_ntz(
         _int(F.substring(s, 1, 4)), _int(F.substring(s, 6, 2)), _int(F.substring(s, 9, 2)),
         F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
         F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
-        F.when(has_time, _int(F.substring(s, 18, 2))).otherwise(F.lit(0)),
+        F.when(has_time, F.when(second < 60, second)).otherwise(F.lit(0)),
     )
     parts = F.split(s, "/")
     year = _int(parts.getItem(2))

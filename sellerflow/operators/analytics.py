@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.operators.keys import bounded_broadcast, with_buckets
+from sellerflow.operators.keys import with_buckets
 
 
 def purchase_summary(staged: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def late_lines(staged: DataFrame) -> DataFrame:
     per_day = dated.groupBy("_land").agg(F.max("purchase_day").alias("_day_max"))
     days = Window.orderBy("_land").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("_land", F.max("_day_max").over(days).alias("passed_by"))
-    joined = dated.join(bounded_broadcast(marks, 200_000), "_land")
+    joined = dated.join(marks, "_land")
     return joined.filter(F.col("passed_by") > F.col("purchase_day")).select(
         "tenant", "row_ord", "purchase_day", "landed_at", "passed_by",
         F.datediff("_land", "purchase_day").cast("int").alias("days_late"),

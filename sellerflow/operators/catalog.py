@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from sellerflow.functions import generate_sku, listing_price
-from sellerflow.operators.keys import bounded_broadcast, first_per_key, ordinal_within
+from sellerflow.operators.keys import first_per_key, ordinal_within
 
 # Literal values a new catalog row and a new listing carry.
 NEW_ROW_LABELS = "#FBA"
@@ -63,7 +63,7 @@ def since(staged: DataFrame, mark: dt.date) -> DataFrame:
 
 def for_tenants(df: DataFrame, tenants: DataFrame) -> DataFrame:
     """Keep the rows of the given sellers; the seller table is broadcast after a size check."""
-    return df.join(bounded_broadcast(tenants.select("tenant").distinct()), "tenant", "left_semi")
+    return df.join(tenants.select("tenant").distinct(), "tenant", "left_semi")
 
 
 def sync_purchases(candidates: DataFrame) -> DataFrame:

@@ -78,31 +78,3 @@ def ordinal_within(
         .withColumn(name, (F.col("_before") + F.col("_r")).cast("bigint"))
         .drop("_b", "_r", "_before")
     )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint a side only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner (with AQE) picks
-    a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` (default: the default parallelism).
-
-    Only inputs whose scan yields fewer partitions - small tables stored in a few
-    row groups - are shuffled; a large input already has more partitions than cores
-    and passes through untouched. Spark sorts before a round-robin repartition, so a
-    retried task gets the same rows.
-    """
-    try:
-        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions that expose no RDDs (remote clients) leave partitioning to the server.
-        return df
-    return df.repartition(n) if current < n else df

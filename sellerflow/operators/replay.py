@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions import generate_sku
 from sellerflow.operators import catalog as cat
-from sellerflow.operators.keys import bounded_broadcast, first_per_key, ordinal_within
+from sellerflow.operators.keys import first_per_key, ordinal_within
 from sellerflow.operators.staging import catalog_first_rows
 
 
@@ -42,7 +42,7 @@ def marks_by_landing_day(lines: DataFrame, start: dt.date) -> DataFrame:
 def processed_lines(staged: DataFrame, start: dt.date) -> DataFrame:
     """Dated lines the daily runs process at least once, with their landing day."""
     dated = staged.filter(F.col("purchase_day").isNotNull()).withColumn("landed_day", F.to_date("landed_at"))
-    marks = bounded_broadcast(marks_by_landing_day(dated, start), 100_000)
+    marks = marks_by_landing_day(dated, start)
     return dated.join(marks, "landed_day").filter(F.col("purchase_day") >= F.col("mark")).drop("mark")
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerflow import sources
 from sellerflow.operators import control
-from sellerflow.operators.keys import spread
 from sellerflow.operators.staging import stage_buy_sheet, stage_catalog, stage_repricer
 
 
 def staged_buy_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The buy sheet with its parsed columns; a scan with fewer partitions than cores is spread first."""
-    return stage_buy_sheet(spread(sources.buy_sheet(spark, folder)))
+    """The buy sheet with its parsed columns."""
+    return stage_buy_sheet(sources.buy_sheet(spark, folder))
 
 
 def staged_catalog(spark: SparkSession, folder: str) -> DataFrame:

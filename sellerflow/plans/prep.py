@@ -12,7 +12,6 @@ from sellerflow import sources
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
 from sellerflow.operators.columns import conform_columns
-from sellerflow.operators.keys import bounded_broadcast
 from sellerflow.operators.prep import to_prep_manifest
 from sellerflow.plans.inputs import mark_of, staged_buy_sheet
 from sellerflow.sources.tables import SHEET_TEXT_COLUMNS
@@ -49,7 +48,7 @@ def prep_batch(
         own = control.resolve_watermarks(registry, marks, per_tenant=True)
         own = own.filter(F.col("pipeline") == "prep").select("tenant", F.col("mark").alias("_mark"))
         batch = (
-            scoped.join(bounded_broadcast(own), "tenant")
+            scoped.join(own, "tenant")
             .filter(F.col("purchase_day") >= F.col("_mark"))
             .drop("_mark")
         )

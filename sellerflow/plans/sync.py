@@ -13,7 +13,7 @@ from sellerflow import sinks, sources
 from sellerflow.functions import format_money, format_signed, generate_sku
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
-from sellerflow.operators.keys import bounded_broadcast, first_per_key
+from sellerflow.operators.keys import first_per_key
 from sellerflow.operators.replay import replay_catalog
 from sellerflow.operators.report import report_lines
 from sellerflow.operators.staging import catalog_first_rows, stage_catalog
@@ -72,7 +72,7 @@ def sync_inputs(
         own = control.resolve_watermarks(sources.seller_registry(spark, folder), marks, per_tenant=True)
         own = own.filter(F.col("pipeline") == "sync").select("tenant", F.col("mark").alias("_mark"))
         candidates = (
-            scoped.join(bounded_broadcast(own), "tenant")
+            scoped.join(own, "tenant")
             .filter(F.col("purchase_day") >= F.col("_mark"))
             .drop("_mark")
         )

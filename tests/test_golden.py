@@ -115,7 +115,7 @@ def test_sync_run_writes_outputs_and_moves_mark_last(spark, folder, tmp_path):
     catalog = spark.read.parquet(f"{out}/catalog/v=1")
     assert catalog.count() == 6
     report = "".join(r["value"] for r in spark.read.text(f"{out}/report").collect())
-    assert "&quot;deluxe&quot;" in report and "Completed Cost Updates" in report
+    assert "&quot;deluxe&quot;" in report and "Costs filled in" in report
 
 
 def test_prep_run_writes_quoted_csv_in_sheet_order(spark, folder, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import sf_dir
+from table_folders import sf_dir
 from fixtures import template_headers, write_folder
 from sellerflow import sinks, sources
 from sellerflow.operators import analytics, backfill, catalog, columns, control

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import sf_dir
+from table_folders import sf_dir
 from sellerflow import sources
 from sellerflow.operators import backfill as backfill_ops
 from sellerflow.operators import catalog as cat

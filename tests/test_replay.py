@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from fixtures import template_headers, write_folder
 from sellerflow.plans import sync
 from sellerflow.plans.inputs import staged_buy_sheet, staged_catalog

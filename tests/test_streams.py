@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from conftest import sf_dir
+from table_folders import sf_dir
 from fixtures import write_folder, write_table
 from sellerflow import sinks, sources
 from sellerflow.operators import catalog as cat
