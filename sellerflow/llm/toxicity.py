@@ -158,7 +158,7 @@ class Reader:
                 self.readings.clear()
             known = token.translate(GAPS).split()
             bare = token.strip(b".,;:!?\"'()[]{}*&%#~-_ ")
-            if DISGUISED.search(bare) or b" " in token:
+            if DISGUISED.search(bare) or SPACED.fullmatch(bare):
                 known = known + restore(bare, self.costs).split()
             if len(token) < 64:
                 self.readings[token] = known
