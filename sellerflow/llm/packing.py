@@ -55,17 +55,13 @@ class ChunkTokenizer:
             self.known.clear()
         # str.split() also cuts at four control characters that are no white space to the tokenizer.
         chunks = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        ids = [list(map(self.known.get, row)) for row in chunks]
-        gaps = [[i for i, known in enumerate(row) if known is None] for row in ids]
-        new = {row[i] for row, missing in zip(chunks, gaps, strict=True) for i in missing}
+        new = set().union(*chunks).difference(self.known)
         self.learn(new)
-        for row, found, missing in zip(chunks, ids, gaps, strict=True):
-            for i in missing:
-                found[i] = self.known[row[i]]
+        ids = [b"".join(map(self.known.__getitem__, row)) for row in chunks]
         for chunk in new:
             if len(chunk) > 64:
                 del self.known[chunk]
-        return [b"".join(row) for row in ids]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -76,13 +72,15 @@ def loaded(definition: str) -> ChunkTokenizer:
 
 
 def cut_texts(
-    docs: DataFrame, definition: str, end_id: int, capacity: int = 4096, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, definition: str, end_id: int, capacity: int = 4096, text: str = "text",
+    keep: tuple[str, ...] = ("doc_id",), with_ids: bool = True,
 ) -> DataFrame:
     """The pieces of every document: ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``ids``.
 
     ``definition`` is the JSON of a tokenizer that drops white space. A document's ids are its
     text's and ``end_id``; a null text counts as empty and gives the end id alone. ``ids`` holds
     a piece's ids as little-endian unsigned 32-bit numbers, ``ids_crc32`` their checksum.
+    Without ``with_ids`` that column is null, which spares sending it to the JVM.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -93,7 +91,7 @@ def cut_texts(
             cuts = range(0, len(ids), 4 * capacity)
             parts = [ids[at : at + 4 * capacity] for at in cuts]
             rows.append([
-                {"start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part), "doc_tokens": len(ids) // 4, "ids": part}
+                {"start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part), "doc_tokens": len(ids) // 4, "ids": part if with_ids else None}
                 for at, part in zip(cuts, parts, strict=True)
             ])
         return (rows,)
@@ -217,6 +215,6 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 def pack_texts(docs: DataFrame, definition: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """The pieces of all ``docs`` (see :func:`cut_texts`, without ``ids``) with their places."""
-    pieces = cut_texts(docs, definition, end_id, capacity).drop("ids")
+    pieces = cut_texts(docs, definition, end_id, capacity, with_ids=False).drop("ids")
     stored = save(pieces.withColumn("row", F.monotonically_increasing_id()), "packing")
     return pack(stored, capacity).drop("row")
