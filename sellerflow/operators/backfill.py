@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions import is_missing, strip_ws
 from sellerflow.functions.numbers import PLAIN_NUMBER
-from sellerflow.operators.keys import ordinal_within
+from sellerflow.operators.keys import ordinal_within, redealt
 from sellerflow.operators.staging import first_purchases
 
 REQUIRED_EXPORT_COLUMNS = ("asin", "cost")
@@ -46,7 +46,7 @@ def backfill_costs(repricer: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     needs = F.col("cost_value").isNull()
     return (
-        repricer.join(first, ["tenant", "asin_key"], "left")
+        repricer.join(redealt(first, "_src_ord"), ["tenant", "asin_key"], "left")
         .withColumn("source_row_ord", F.when(needs, F.col("_src_ord")))
         .withColumn("source_cost", F.when(needs, F.col("_src_cost")))
         .withColumn("new_cost", F.coalesce("cost_value", "source_cost"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from sellerflow.functions import generate_sku, listing_price
-from sellerflow.operators.keys import first_per_key, ordinal_within
+from sellerflow.operators.keys import first_per_key, ordinal_within, redealt
 
 # Literal values a new catalog row and a new listing carry.
 NEW_ROW_LABELS = "#FBA"
@@ -96,7 +96,7 @@ def classify(
     arrival order for a stream). Adds in_catalog, catalog_cost, first_cost, prior_cost,
     action and sku (the catalog's, or a generated one for keys it lacks).
     """
-    summary = key_summary(purchases, catalog_first, order)
+    summary = redealt(key_summary(purchases, catalog_first, order), "_first_ord")
     joined = purchases.join(summary, ["tenant", "asin_key"])
     in_catalog = F.col("catalog_row_ord").isNotNull()
     earlier_cost = F.when(F.col(order) > F.col("_fc_ord"), F.col("first_cost"))

@@ -21,6 +21,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     )
 
 
+def redealt(per_key: DataFrame, column: str) -> DataFrame:
+    """A table of one row per key, dealt out by ``column`` instead of its key.
+
+    Joined as it comes from its aggregation, such a table ties the join to the
+    aggregation's partitions, and all lines of a hot key stay in one task. Dealt out by
+    another column it is shuffled for the join like the lines are, so adaptive execution
+    may split the hot key. ``column`` should have many values.
+    """
+    return per_key.repartition(F.col(column))
+
+
 def with_buckets(
     df: DataFrame,
     group: Sequence[str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions import MISSING_TOKENS, is_missing, mentions_replen, strip_ws
 from sellerflow.functions.numbers import PLAIN_NUMBER
+from sellerflow.operators.keys import redealt
 from sellerflow.sources.tables import SHEET_TEXT_COLUMNS
 
 REJECT_REASONS = ("bad_date", "blank_key", "bad_cost", "bad_price")
@@ -112,7 +113,7 @@ def duplicate_lines(raw: DataFrame, columns=SHEET_TEXT_COLUMNS) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     return (
-        keyed.join(groups, ["tenant", "_fp"])
+        keyed.join(redealt(groups, "first_row_ord"), ["tenant", "_fp"])
         .filter(F.col("row_ord") > F.col("first_row_ord"))
         .select("tenant", "row_ord", "first_row_ord", "copies")
     )

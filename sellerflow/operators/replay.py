@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions import generate_sku
 from sellerflow.operators import catalog as cat
-from sellerflow.operators.keys import first_per_key, ordinal_within
+from sellerflow.operators.keys import ordinal_within
 from sellerflow.operators.staging import catalog_first_rows
 
 
@@ -53,19 +53,12 @@ def replay_catalog(staged: DataFrame, catalog: DataFrame, start: dt.date, salt:
     catalog (all sellers). Columns: tenant, row_ord, asin, sku, cost, appended.
     """
     events = cat.sync_purchases(processed_lines(staged, start))
+    arrival = F.struct("landed_day", "row_ord")
     per_key = events.groupBy("tenant", "asin_key").agg(
-        F.min("landed_day").alias("_first_day"),
-        F.min(F.when(F.col("cost").isNotNull(), F.col("landed_day"))).alias("_cost_day"),
+        F.min(arrival).alias("_seq"),
+        F.min_by("cost", F.when(F.col("cost").isNotNull(), arrival)).alias("_settled"),
     )
-    tagged = events.join(per_key, ["tenant", "asin_key"])
-    first_line = first_per_key(
-        tagged.filter(F.col("landed_day") == F.col("_first_day")), ["tenant", "asin_key"], "row_ord",
-        ["product_name", "landed_day"],
-    )
-    settled = first_per_key(
-        tagged.filter((F.col("landed_day") == F.col("_cost_day")) & F.col("cost").isNotNull()),
-        ["tenant", "asin_key"], "row_ord", ["cost"],
-    ).select("tenant", "asin_key", F.col("cost").alias("_settled"))
+    settled = per_key.filter(F.col("_settled").isNotNull()).select("tenant", "asin_key", "_settled")
 
     lookup = catalog_first_rows(catalog)
     fills = (
@@ -77,12 +70,9 @@ def replay_catalog(staged: DataFrame, catalog: DataFrame, start: dt.date, salt:
         "tenant", "row_ord", "asin", "sku", F.coalesce("_settled", "cost").alias("cost"), F.lit(False).alias("appended")
     )
 
-    new_keys = first_line.join(lookup.select("tenant", "asin_key"), ["tenant", "asin_key"], "left_anti")
-    ordered = new_keys.withColumn("_seq", F.struct("landed_day", "row_ord"))
-    day_number = F.datediff("landed_day", F.lit("1970-01-01").cast("date"))
-    ranked = ordinal_within(ordered, ["tenant"], "_seq", "_n", bucket_key=day_number).join(
-        settled, ["tenant", "asin_key"], "left"
-    )
+    new_keys = per_key.join(lookup.select("tenant", "asin_key"), ["tenant", "asin_key"], "left_anti")
+    day_number = F.datediff("_seq.landed_day", F.lit("1970-01-01").cast("date"))
+    ranked = ordinal_within(new_keys, ["tenant"], "_seq", "_n", bucket_key=day_number)
     top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
     appended = ranked.join(top, "tenant", "left").select(
         "tenant",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from sellerflow.operators import backfill as bf
 from sellerflow.operators.columns import resolve_columns
 from sellerflow.operators.staging import stage_repricer
 from sellerflow.plans.inputs import staged_buy_sheet, staged_repricer
+from sellerflow.sources.tables import read_table
 
 
 def _backfilled(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +70,21 @@ def repricer_unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched.select("tenant", "row_ord", "asin", F.col("cost_value").isNotNull().alias("has_cost"))
 
 
-def resolve_export_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The buy sheet's product-id and cost columns found by header match and renamed to ASIN and COGS.
+def resolve_export_columns(
+    spark: SparkSession,
+    folder: str,
+    sheet_mapping: Mapping[str, str] | None = None,
+    export_mapping: Mapping[str, str] = MappingProxyType({"COGS": "cost"}),
+) -> DataFrame:
+    """The product-id and cost columns of the buy sheet and the repricer export, as ASIN and COGS.
 
-    The repricer export is checked for its own case-sensitive asin and cost columns
-    first, as the backfill does before any work.
+    The mappings name the header that holds a column; without a stored header that still
+    exists, headers are matched ignoring case. ``source`` names the table of each row.
     """
-    bf.require_columns(sources.repricer_rows(spark, folder))
-    sheet = resolve_columns(sources.buy_sheet(spark, folder), ("ASIN", "COGS"))
-    return sheet.select("tenant", "row_ord", "ASIN", "COGS")
+    found = [
+        resolve_columns(read_table(spark, folder, name), ("ASIN", "COGS"), mapping).select(
+            F.lit(name).alias("source"), "tenant", "row_ord", "ASIN", "COGS"
+        )
+        for name, mapping in (("buy_sheet", sheet_mapping), ("repricer_rows", export_mapping))
+    ]
+    return found[0].unionByName(found[1])

@@ -14,7 +14,7 @@ from sellerflow.operators import control
 from sellerflow.operators.columns import conform_columns
 from sellerflow.operators.prep import to_prep_manifest
 from sellerflow.plans.inputs import mark_of, staged_buy_sheet
-from sellerflow.sources.tables import SHEET_TEXT_COLUMNS
+from sellerflow.sources.tables import SHEET_TEXT_COLUMNS, read_table
 
 # The prep run dates its watermark by the seller's calendar; the older run used UTC.
 PREP_ZONE = "America/New_York"
@@ -95,4 +95,4 @@ def next_watermark_by_clock(
 
 def conform_sheet_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Buy-sheet lines with every sheet column present (absent ones defaulted) in sheet order."""
-    return conform_columns(sources.buy_sheet(spark, folder), SHEET_TEXT_COLUMNS, keep=("tenant", "row_ord"))
+    return conform_columns(read_table(spark, folder, "buy_sheet"), SHEET_TEXT_COLUMNS, keep=("tenant", "row_ord"))

@@ -13,7 +13,7 @@ from sellerflow import sinks, sources
 from sellerflow.functions import format_money, format_signed, generate_sku
 from sellerflow.operators import catalog as cat
 from sellerflow.operators import control
-from sellerflow.operators.keys import first_per_key
+from sellerflow.operators.keys import first_per_key, redealt
 from sellerflow.operators.replay import replay_catalog
 from sellerflow.operators.report import report_lines
 from sellerflow.operators.staging import catalog_first_rows, stage_catalog
@@ -188,14 +188,13 @@ def unlisted_products(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_buy_sheet(spark, folder)
     purchases = cat.sync_purchases(cat.since(staged, mark_of(spark, folder, "sync")))
     keys = staged_catalog(spark, folder).filter(F.col("asin_key").isNotNull()).select("tenant", "asin_key").distinct()
-    missing = purchases.join(keys, ["tenant", "asin_key"], "left_anti")
-    first = first_per_key(missing, ["tenant", "asin_key"], "row_ord", ["product_name", "cost", "sale_price"])
-    return first.select("tenant", "asin_key", "row_ord", "product_name", "cost", "sale_price")
+    first = first_per_key(purchases, ["tenant", "asin_key"], "row_ord", ["product_name", "cost", "sale_price"])
+    return first.join(keys, ["tenant", "asin_key"], "left_anti").select("tenant", "asin_key", "row_ord", "product_name", "cost", "sale_price")
 
 
 def _looked_up(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_buy_sheet(spark, folder).filter(F.col("asin_key").isNotNull())
-    first = catalog_first_rows(staged_catalog(spark, folder))
+    first = redealt(catalog_first_rows(staged_catalog(spark, folder)), "catalog_row_ord")
     return staged.join(first, ["tenant", "asin_key"], "left").withColumn(
         "in_catalog", F.col("catalog_row_ord").isNotNull()
     )
@@ -275,8 +274,8 @@ def weekly_new_products(spark: SparkSession, folder: str) -> DataFrame:
         F.col("asin_key").isNotNull() & F.col("purchase_day").isNotNull()
     )
     keys = staged_catalog(spark, folder).filter(F.col("asin_key").isNotNull()).select("tenant", "asin_key").distinct()
-    first = first_per_key(
-        staged.join(keys, ["tenant", "asin_key"], "left_anti"), ["tenant", "asin_key"], "row_ord", ["purchase_day"]
+    first = first_per_key(staged, ["tenant", "asin_key"], "row_ord", ["purchase_day"]).join(
+        keys, ["tenant", "asin_key"], "left_anti"
     )
     return (
         first.select("tenant", F.date_trunc("week", "purchase_day").cast("date").alias("week_start"))

@@ -61,8 +61,16 @@ def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repricer_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Repricer exports of every seller, all text."""
-    return read_table(spark, folder, "repricer_rows", REPRICER_COLUMNS)
+    """Repricer exports of every seller: the columns the file has, in its order and spelling.
+
+    Known columns get their types; further ones pass through, so that an export can be
+    written back whole and a missing column can be told from a differently spelled one.
+    """
+    raw = read_table(spark, folder, "repricer_rows")
+    return raw.select([
+        F.col(f"`{c}`").cast(REPRICER_COLUMNS[c]).alias(c) if c in REPRICER_COLUMNS else F.col(f"`{c}`")
+        for c in raw.columns
+    ])
 
 
 def seller_registry(spark: SparkSession, folder: str) -> DataFrame:
