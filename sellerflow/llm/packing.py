@@ -10,10 +10,13 @@ within their class, which Spark computes without bringing a class together.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,8 +25,8 @@ from tokenizers import Tokenizer
 
 from sellerflow.llm.batches import map_column, save
 
-STOPS = ".,;:!?"
 REMEMBERED = 700_000  # chunks of text whose ids a worker remembers
+WORDS_AT_ONCE = 64  # new words encoded as one text
 CLASS_WIDTH = 16  # tokens: lengths are rounded up to a multiple of this for the plan
 RANK_ROWS = 20_000  # pieces ranked together in one window partition
 
@@ -31,24 +34,51 @@ RANK_ROWS = 20_000  # pieces ranked together in one window partition
 class ChunkTokenizer:
     """Token ids of whole texts from remembered ids of their space-separated chunks.
 
-    Exact for tokenizers that split at white space, drop it, and part words from punctuation.
+    Exact for tokenizers that split at white space, drop it, and part words from punctuation,
+    underscores included.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        # Characters of the special tokens stay where they are: such a token must not be cut.
+        special = {c for token in parts.get("added_tokens") or () for c in token["content"]}
+        self.stops = "".join(c for c in punctuation if c not in special)
+        suffix = parts["model"].get("end_of_word_suffix")
+        self.last_of_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last_of_word[[i for token, i in self.tokenizer.get_vocab(False).items() if token.endswith(suffix)]] = True
 
     def learn(self, chunks: set[str]) -> None:
-        """Remember the ids of new chunks; a word before a stop is encoded without it."""
-        words = {c: w for c in chunks if (w := c.rstrip(STOPS)) and w != c and w[-1].isalnum()}
-        new = chunks.difference(words).union(words.values(), {c[len(w) :] for c, w in words.items()})
-        new = list(new.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
+        """Remember the ids of new chunks; a word before punctuation is encoded without it."""
+        words = {c: w for c in chunks if (w := c.rstrip(self.stops)) and w != c and w[-1].isalnum()}
+        new = chunks.difference(words).union(words.values(), {c[len(w) :] for c, w in words.items()}).difference(self.known)
+        letters = [c for c in new if c.isalpha()]
+        for start in range(0, len(letters), 10_000):
+            self.learn_words(letters[start : start + 10_000])
+        others = list(new.difference(self.known))
+        for start in range(0, len(others), 10_000):
+            part = others[start : start + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update(zip(part, [array("I", e.ids).tobytes() for e in encoded], strict=True))
         self.known.update({c: self.known[w] + self.known[c[len(w) :]] for c, w in words.items()})
 
+    def learn_words(self, words: list[str]) -> None:
+        """Remember words of letters alone, encoded many at a time and cut after each word's last id.
+
+        A word has at least one such id. Where a line holds more of them than words, the tokenizer
+        parts one of its words, and none of the line is remembered.
+        """
+        lines = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, found in zip(lines, encoded, strict=True):
+            ids = np.array(found.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.last_of_word[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                data = ids.tobytes()
+                self.known.update(zip(line, [data[a:b] for a, b in pairwise([0, *ends])], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as native unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED:
