@@ -94,8 +94,8 @@ def test_sheets_in_different_column_orders_are_not_mixed(spark, tmp_path):
     for seller, text in (("t1", "ASIN,Name\nB001,Cup\n"), ("t2", "Name,ASIN\nPan,B002\n")):
         (tmp_path / "land" / seller).mkdir(parents=True)
         (tmp_path / "land" / seller / "2025-01-01.csv").write_text(text)
-    with pytest.raises(Exception, match="(?i)header"):
-        scan_purchase_sheets(spark, str(tmp_path / "land")).collect()
+    rows = scan_purchase_sheets(spark, str(tmp_path / "land")).select("tenant", "asin", "product_name").collect()
+    assert sorted(map(tuple, rows)) == [("t1", "B001", "Cup"), ("t2", "B002", "Pan")]
 
 
 def test_status_counts_from_each_sellers_mark(spark, tmp_path):
