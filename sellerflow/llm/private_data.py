@@ -46,7 +46,7 @@ KINDS = {
         r"^[1-9]", r"^(?!0\.|127\.|255\.)", r"(?i)\bip\b|host|server|address|login|client|from", True,
     ),
     "card": Kind(
-        r"[0-9][ -]?[0-9]{3}[ -]?[0-9]", r"[0-9](?:[ -]?[0-9]){12,}+",
+        r"[0-9](?:[ -]?[0-9]){12}", r"[0-9](?:[ -]?[0-9]){12,}+",
         r"^(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})$",
         r"^(?:4|5[1-5]|2[2-7]|3[47]|6)", r"(?i)card|visa|master|amex|credit|pay|karte|tarjeta|carte", True,
     ),
