@@ -41,6 +41,18 @@ def header_decodes(found: re.Match) -> bool:
 
 
 ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A private key from its first line to its last. Without a last line it ends with its base64: header
+# lines, long pieces, and one short piece that ends its line or doesn't look like a word. Line ends
+# may be escaped, and lines quoted, as in source code.
+KEY_LINE = r"(?:[A-Z0-9]+\x20)*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+KEY_GAP = r"""(?:\\[rn]|\+(?=\s)|[\s\\"',;>|\#*])*+"""
+PRIVATE_KEY = rf"""(?x)
+    -----BEGIN\x20{KEY_LINE}
+    (?: (?s:(?!-----(?:BEGIN|END)\x20).)*+ -----END\x20{KEY_LINE}
+    |   (?: {KEY_GAP} (?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):(?:(?!\\[rn])[^\n])*+ )*+
+        (?: {KEY_GAP} [A-Za-z0-9+/=]{{24,}}+ )*+
+        (?: {KEY_GAP} (?: [A-Za-z]*[0-9+/=][A-Za-z0-9+/=]* | [A-Za-z]+(?=[^\S\n]*(?:["'\\\n]|\Z)) ) )?+
+    )"""
 # Kind: (keywords in lower case, pattern anchored at a keyword, test of the match), in order of output.
 KINDS = {
     "assign": (("password", "passwd", "secret", "token", "api_key", "apikey"), ASSIGN, lambda m: len(m[1]) >= 8),
@@ -49,7 +61,7 @@ KINDS = {
     "github": (("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), r"gh[pousr]_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])", checksum_holds),
     "npm": (("npm_",), r"npm_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])", checksum_holds),
     "jwt": (("eyj",), r"(eyJ[A-Za-z0-9_-]+)\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", header_decodes),
-    "private_key": (("-----begin ",), r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", lambda m: True),
+    "private_key": (("-----begin ",), PRIVATE_KEY, lambda m: True),
     "slack": (("xoxb-", "xoxa-", "xoxp-", "xoxr-", "xoxs-"), r"xox[baprs]-[0-9]{8,}-[A-Za-z0-9-]{16,}", lambda m: True),
     "stripe": (("sk_live_", "rk_live_"), r"[sr]k_live_[A-Za-z0-9]{20,}", lambda m: True),
     "google": (("aiza",), r"AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])", lambda m: True),
