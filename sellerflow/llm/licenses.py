@@ -2,7 +2,7 @@
 
 A text is first reduced to its words in lower case. Rules are regular expressions over the
 words: each licence's names in each form of notice. A rule is tried only on texts that hold its
-licence's keyword. Where matches overlap, one that lies within another of the same or a higher
+form's sign and one of its licence's keywords. Where matches overlap, one that lies within another of the same or a higher
 priority is dropped.
 """
 
@@ -22,7 +22,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Label: (keyword that every name holds, names as patterns over words).
+# Label: (keywords, of which every name holds one, parted by |; names as patterns over words).
 LICENSES = {
     "mit": ("mit", "mit|mit x11|expat mit"),
     "apache-1.1": ("apache", "apache (?:software )?(?:license )?(?:version )?1 1"),
@@ -56,7 +56,7 @@ LICENSES = {
     "openssl": ("openssl", "openssl"),
     "ofl-1.1": ("open font", "sil open font(?: license)?(?: version)?(?: 1 1)?"),
     "eupl-1.2": ("1 2", "eupl(?: v)? ?1 2|european union public (?:licence|license) (?:version |v)?1 2"),
-    "odbl-1": ("database", "odbl|open database(?: license)?(?: v?1 0)?"),
+    "odbl-1": ("odbl|open database", "odbl|open database(?: license)?(?: v?1 0)?"),
     "ms-pl": ("microsoft", "microsoft public"),
     "ms-rl": ("microsoft", "microsoft reciprocal"),
     "upl-1": ("universal", "universal permissive(?: license)?(?: v?1 0)?"),
@@ -66,7 +66,7 @@ LICENSES = {
     "sspl-1": ("server side", "server side public(?: license)?(?: version 1)?"),
     "elastic-2": ("elastic", "elastic(?: license)? 2(?: 0)?"),
     "cc0": ("cc0", "cc0|cc0 1 0(?: universal)?"),
-    "cc-by": ("by", "cc by(?: [234] [05])?|creative commons attribution(?: [234] [05])?(?: international)?"),
+    "cc-by": ("cc by|creative commons", "cc by(?: [234] [05])?|creative commons attribution(?: [234] [05])?(?: international)?"),
     "cc-by-sa": ("sa", "cc by sa(?: [234] [05])?"),
     "cc-by-share-alike": ("alike", "creative commons attribution share ?alike(?: [234] [05])?(?: international)?"),
     "cc-by-nd": ("nd", "cc by nd(?: [234] [05])?"),
@@ -75,22 +75,21 @@ LICENSES = {
     "cc-by-nc-nd": ("nc nd", "cc by nc nd(?: [234] [05])?"),
 }
 LICENSE = "(?:license|licence)"
-# Forms of notice: (confidence, which is also the priority; pattern around a name).
+# Forms of notice: (confidence, which is also the priority; sign that every match holds; pattern around a name).
 FORMS = (
-    (0.99, "spdx license identifier (?:{name})"),
-    (0.95, "(?:licensed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: " + LICENSE + ")?"),
-    (0.90, "(?:subject to|covered by|governed by|see|read) the (?:{name}) " + LICENSE),
-    (0.80, LICENSE + " (?:is |type |name )?(?:{name})"),
-    (0.70, "(?:{name}) " + LICENSE),
+    (0.99, "spdx", "spdx license identifier (?:{name})"),
+    (0.95, " under ", "(?:licensed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: " + LICENSE + ")?"),
+    (0.90, "licen", "(?:subject to|covered by|governed by|see|read) the (?:{name}) " + LICENSE),
+    (0.80, "licen", LICENSE + " (?:is |type |name )?(?:{name})"),
+    (0.70, "licen", "(?:{name}) " + LICENSE),
 )
 PHRASE_CONFIDENCE = 0.95
-# A text without any of these holds no notice.
-SIGNS = ("licen", "cc by", "cc0")
 
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    sign: str
+    keywords: tuple[str, ...]
     confidence: float
     pattern: re.Pattern
 
@@ -107,9 +106,9 @@ class Notice(NamedTuple):
 def rules() -> list[Rule]:
     """Every licence in every form of notice, the surest forms first."""
     return [
-        Rule(label, keyword, confidence, re.compile(f" {form.format(name=names)}(?= )"))
-        for confidence, form in FORMS
-        for label, (keyword, names) in LICENSES.items()
+        Rule(label, sign, tuple(keywords.split("|")), confidence, re.compile(f" {form.format(name=names)}(?= )"))
+        for confidence, sign, form in FORMS
+        for label, (keywords, names) in LICENSES.items()
     ]
 
 
@@ -124,16 +123,15 @@ def notices(text: str) -> tuple[int, list[Notice]]:
     """
     words = text.encode().translate(WORDS).split()
     joined = f" {b' '.join(words).decode()} "
-    if not any(sign in joined for sign in SIGNS):
-        return len(words), []
     found = []
     for phrase, label in PHRASES.items():
         at = joined.find(f" {phrase} ")
         while at >= 0:
             found.append((at, at + len(phrase) + 1, label, PHRASE_CONFIDENCE, True))
             at = joined.find(f" {phrase} ", at + 1)
-    for rule in rules():
-        if rule.keyword in joined:
+    signs = {sign for sign in {sign for _, sign, _ in FORMS} if sign in joined}
+    for rule in rules() if signs else ():
+        if rule.sign in signs and any(k in joined for k in rule.keywords):
             found += [(m.start(), m.end(), rule.label, rule.confidence, False) for m in rule.pattern.finditer(joined)]
     # By start, the longest and surest first: what lies within an earlier one of at least its priority goes.
     kept, open_ = [], []
