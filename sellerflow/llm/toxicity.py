@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sellerflow.llm.batches import map_column, save
 from sellerflow.llm.logistic import fit_logistic
 
+Model = tuple[np.ndarray, dict[bytes, float], np.ndarray, frozenset[bytes]]  # as train() gives it
 SYMBOLS = 27  # a to z and the gap between words
 # What a character may stand for.
 LOOKS_LIKE = {
@@ -36,6 +37,7 @@ WORDS_KEPT = 3  # weightiest words of a text that the score rests on
 LABELLED_ROWS = 10_000  # most labelled texts of each class to learn from
 FEATURES = 20_000  # most word beginnings that get a weight
 LEAST_SHARE = 0.02  # of the toxic texts that a word beginning must occur in to get a weight
+COMMON_WORDS = 100_000  # most words that count as plain, so that nothing is sought behind them
 FREE = 2.0  # log-odds below which a word is no evidence
 REMEMBERED = 700_000
 
@@ -100,8 +102,11 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((fours + 4 * prior) / (fours.sum(axis=1, keepdims=True) + 4)).astype("f4")
 
 
-def restore(noisy: bytes, costs: np.ndarray) -> bytes:
-    """The likeliest plain text behind a folded stretch, in letters and single spaces."""
+def restore(noisy: bytes, costs: np.ndarray, all_letters: bool = False) -> bytes:
+    """The likeliest plain text behind a folded stretch, in letters and single spaces.
+
+    With ``all_letters`` every sign that may stand for a letter does.
+    """
     square = SYMBOLS * SYMBOLS
     # By the last three symbols: the cost of the best reading so far, and the reading.
     readings: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
@@ -120,7 +125,7 @@ def restore(noisy: bytes, costs: np.ndarray) -> bytes:
                 offer(state % square * SYMBOLS + code, cost + price + float(costs[state, code]), (reading, letter))
                 if code == state % SYMBOLS:
                     offer(state, cost + price + DROP_REPEAT, reading)
-            if not "a" <= char <= "z":
+            if not ("a" <= char <= "z" or all_letters and letters):
                 offer(state, cost + (SUBSTITUTE if letters else DROP_GAP), reading)
                 if state % SYMBOLS:
                     offer(state % square * SYMBOLS, cost + float(costs[state, 0]), (reading, " "))
@@ -175,11 +180,65 @@ class Reader:
         return {word for token in self.tokens(text) for word in self.read(token)}
 
 
+# Neighbouring fragments of words, whatever parts them.
+FRAGMENT = rb"[a-z0-9@$!|+(]"
+FRAGMENTS = re.compile(rb"(?<!%b)%b{1,4}+(?:[^a-z0-9@$!|+(]{1,3}+%b{1,4}+(?!%b))+" % ((FRAGMENT,) * 4))
+PARTS = re.compile(FRAGMENT + rb"+")
+TOGETHER = 12  # fragments read as one word
+# Each sign as a letter it may stand for, with l as i, for which the same signs stand.
+OUTLINE = bytes(ord(LOOKS_LIKE.get(chr(c), chr(c))[0].replace("l", "i")) for c in range(256))
+NO_LETTERS = bytes(c for c in range(256) if not 97 <= c <= 122)
+NO_SIGNS = bytes(c for c in NO_LETTERS if chr(c) not in LOOKS_LIKE)
+REPEATS = re.compile(rb"(.)\1+")
+
+
+def outline(token: bytes) -> bytes:
+    """What all disguises of a word by look-alike and repeated characters have in common."""
+    return REPEATS.sub(rb"\1", token.translate(OUTLINE, NO_SIGNS))
+
+
 class Scorer(Reader):
-    def __init__(self, costs: np.ndarray, weights: dict[bytes, float], logistic: np.ndarray):
+    """Weighs texts. Only what may hide a word with a weight, by its outline, is restored."""
+
+    def __init__(self, costs: np.ndarray, weights: dict[bytes, float], logistic: np.ndarray, common: frozenset[bytes] = frozenset()):
         super().__init__(costs)
-        self.weights, self.logistic = weights, logistic
+        self.weights, self.logistic, self.common = weights, logistic, common
         self.heaviest: dict[bytes, tuple[bytes, float]] = {}
+        self.starts = {outline(w) for w in weights if len(w) > 3}
+        self.short = {w.translate(OUTLINE) for w in weights if len(w) < 4}
+        self.short_outlines = {outline(w) for w in self.short}
+
+    def read(self, token: bytes) -> list[bytes]:
+        """The words in a stretch, with those that it may hide."""
+        words = token.translate(GAPS).split()
+        if b" " in token:
+            return words + restore(token, self.costs).split()
+        for bare in {token, token.lstrip(b"(")}:
+            plain = bare.strip(NO_LETTERS)
+            if plain in self.common or plain == bare and not REPEATS.search(bare):
+                continue
+            for drawn in {outline(bare), outline(bare.translate(None, NO_LETTERS))}:
+                if drawn in self.short_outlines or any(drawn[:n] in self.starts for n in range(1, 7)):
+                    words += restore(bare, self.costs).split() + restore(bare, self.costs, all_letters=True).split()
+                    break
+        return words
+
+    def tokens(self, text: str) -> set[bytes]:
+        """The text's different stretches without spaces, and fragments that may make up a word with a weight."""
+        folded = fold(text)
+        tokens = set(folded.split())
+        for run in FRAGMENTS.finditer(folded):
+            parts = PARTS.findall(run[0])
+            if self.common.issuperset(parts):
+                continue
+            for i in range(len(parts) - 1):
+                near = parts[i : i + TOGETHER]
+                drawn, own = outline(b"".join(near)), len(outline(near[0]))
+                if any(drawn[:n] in self.starts for n in range(own + 1, 7)) or any(
+                    b"".join(near[:n]).translate(OUTLINE) in self.short for n in (2, 3)
+                ):
+                    tokens.add(b" ".join(near))
+        return tokens
 
     def weigh(self, token: bytes) -> tuple[bytes, float]:
         """The weightiest word of a token, and its weight."""
@@ -206,8 +265,8 @@ def evidence(weights: list[float]) -> np.ndarray:
     return np.array([1.0, *top, *[0.0] * (WORDS_KEPT - len(top))])
 
 
-def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -> tuple[np.ndarray, dict[bytes, float], np.ndarray]:
-    """(letter costs, weight by word beginning, logistic model) from ``docs`` and ``labels``.
+def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -> Model:
+    """(letter costs, weight by word beginning, logistic model, common words) from ``docs`` and ``labels``.
 
     The character model counts all of ``docs``. Weights rest on at most LABELLED_ROWS labelled
     texts of each class, of those where ``may_learn`` (over doc_id) holds; a text whose labels
@@ -227,24 +286,26 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
 
     stored = save(map_column(sample, "text", read, "words array<string>", ("toxic",)), "toxicity")
 
-    def count(label: int, among: dict | None = None) -> DataFrame:
-        """In how many of the label's texts each word beginning occurs."""
+    def count(label: int, parts=beginnings) -> DataFrame:
+        """In how many of the label's texts each word beginning (or other part of a word) occurs."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: Counter[str] = Counter()
             for batch in batches:
                 for words in batch.column(0).to_pylist():
-                    found = {b for w in words for b in beginnings(w)}
-                    seen.update(found if among is None else found.intersection(among))
+                    seen.update({b for w in words for b in parts(w)})
             yield pa.RecordBatch.from_pydict({"feature": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
         counted = stored.where(F.col("toxic") == label).select("words").mapInArrow(run, "feature string, n bigint")
         return counted.groupBy("feature").agg(F.sum("n").alias("n"))
 
     least = max(3, round(LEAST_SHARE * sizes[1]))
-    common = count(1).where(F.col("n") >= least).orderBy(F.desc("n"), "feature").limit(FEATURES)
-    toxic = {r["feature"]: r["n"] for r in common.collect()}
-    clean = {r["feature"]: r["n"] for r in count(0, toxic).collect()}
+    both = count(1).where(F.col("n") >= least).join(count(0).withColumnRenamed("n", "clean"), "feature", "left").fillna(0, ["clean"])
+    chosen_rows = both.orderBy(F.desc("n"), "feature").limit(FEATURES).collect()
+    toxic = {r["feature"]: r["n"] for r in chosen_rows}
+    clean = {r["feature"]: r["clean"] for r in chosen_rows}
+    plain = count(0, lambda w: [w]).where((F.col("n") >= 3) & (F.length("feature") > 1)).orderBy(F.desc("n"), "feature").limit(COMMON_WORDS)
+    common = frozenset(r["feature"].encode() for r in plain.collect())
 
     def weigh(feature: str, own_toxic: int = 0, own_clean: int = 0) -> float:
         if feature not in toxic:
@@ -265,10 +326,10 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
     rows = stored.mapInArrow(observe, f"toxic {dict(stored.dtypes)['toxic']}, seen array<double>").collect()  # the bounded sample
     weights = {f.encode(): w for f in toxic if (w := weigh(f)) > 0}
     if len({r["toxic"] for r in rows}) < 2:
-        return costs, {}, np.array([-3.0] + [0.0] * WORDS_KEPT)
+        return costs, {}, np.array([-3.0] + [0.0] * WORDS_KEPT), common
     y = np.array([r["toxic"] for r in rows], float)
     share = np.where(y == 1, totals[1] / sizes[1], totals[0] / sizes[0])  # as in all labelled texts
-    return costs, weights, fit_logistic(np.array([r["seen"] for r in rows]), y, share)
+    return costs, weights, fit_logistic(np.array([r["seen"] for r in rows]), y, share), common
 
 
 @lru_cache(maxsize=1)
@@ -277,17 +338,17 @@ def reader_for(costs: bytes) -> Reader:
 
 
 @lru_cache(maxsize=1)
-def scorer_for(costs: bytes, weights: tuple, logistic: bytes) -> Scorer:
-    return Scorer(np.frombuffer(costs, "f4").reshape(-1, SYMBOLS), dict(weights), np.frombuffer(logistic))
+def scorer_for(costs: bytes, weights: tuple, logistic: bytes, common: frozenset[bytes]) -> Scorer:
+    return Scorer(np.frombuffer(costs, "f4").reshape(-1, SYMBOLS), dict(weights), np.frombuffer(logistic), common)
 
 
-def packed_model(model: tuple[np.ndarray, dict[bytes, float], np.ndarray]) -> tuple[bytes, tuple, bytes]:
+def packed_model(model: Model) -> tuple[bytes, tuple, bytes, frozenset[bytes]]:
     """A model of :func:`train` as :func:`scorer_for` takes it."""
-    costs, weights, logistic = model
-    return costs.tobytes(), tuple(weights.items()), logistic.tobytes()
+    costs, weights, logistic, common = model
+    return costs.tobytes(), tuple(weights.items()), logistic.tobytes(), common
 
 
-def score_texts(docs: DataFrame, model: tuple[np.ndarray, dict[bytes, float], np.ndarray], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``score`` (0 to 1) of every text under a model of :func:`train`; null counts as empty."""
     sent = docs.sparkSession.sparkContext.broadcast(packed_model(model))
 
