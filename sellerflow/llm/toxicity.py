@@ -36,7 +36,7 @@ BEAM = 48
 WORDS_KEPT = 3  # weightiest words of a text that the score rests on
 LABELLED_ROWS = 10_000  # most labelled texts of each class to learn from
 FEATURES = 20_000  # most word beginnings that get a weight
-LEAST_SHARE = 0.02  # of the toxic texts that a word beginning must occur in to get a weight
+LEAST = 3  # toxic texts that a word beginning must occur in to get a weight
 COMMON_WORDS = 100_000  # most words that count as plain, so that nothing is sought behind them
 FREE = 2.0  # log-odds below which a word is no evidence
 REMEMBERED = 700_000
@@ -299,12 +299,16 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
         counted = stored.where(F.col("toxic") == label).select("words").mapInArrow(run, "feature string, n bigint")
         return counted.groupBy("feature").agg(F.sum("n").alias("n"))
 
-    least = max(3, round(LEAST_SHARE * sizes[1]))
-    both = count(1).where(F.col("n") >= least).join(count(0).withColumnRenamed("n", "clean"), "feature", "left").fillna(0, ["clean"])
-    chosen_rows = both.orderBy(F.desc("n"), "feature").limit(FEATURES).collect()
+    # Bound on the binomial chance that so many of a beginning's texts are toxic ones. More texts
+    # bring more words to be mistaken about, so the chance must be below one in their number.
+    both = count(1).where(F.col("n") >= LEAST).join(count(0).withColumnRenamed("n", "clean"), "feature", "left").fillna(0, ["clean"])
+    share, n, c = sizes[1] / (sizes[0] + sizes[1]), F.col("n"), F.col("clean")
+    sure = n * F.log(n / (n + c) / share) + F.when(c > 0, c * F.log(c / (n + c) / (1 - share))).otherwise(0.0)
+    telling = both.where(n / (n + c) > share).withColumn("sure", sure).where(F.col("sure") >= float(np.log(sizes[0] + sizes[1])))
+    chosen_rows = telling.orderBy(F.desc("sure"), "feature").limit(FEATURES).collect()
     toxic = {r["feature"]: r["n"] for r in chosen_rows}
     clean = {r["feature"]: r["clean"] for r in chosen_rows}
-    plain = count(0, lambda w: [w]).where((F.col("n") >= 3) & (F.length("feature") > 1)).orderBy(F.desc("n"), "feature").limit(COMMON_WORDS)
+    plain = count(0, lambda w: [w]).where((F.col("n") >= LEAST) & (F.length("feature") > 1)).orderBy(F.desc("n"), "feature").limit(COMMON_WORDS)
     common = frozenset(r["feature"].encode() for r in plain.collect())
 
     def weigh(feature: str, own_toxic: int = 0, own_clean: int = 0) -> float:
