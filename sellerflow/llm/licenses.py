@@ -1,4 +1,4 @@
-"""Licence notices by ordered signature rules.
+"""Licence notices by ordered signature rules and sentences of the licence texts.
 
 A text is first reduced to its words in lower case. Rules are regular expressions over the
 words: each licence's names in each form of notice. A rule is tried only on texts that hold its
@@ -84,6 +84,37 @@ FORMS = (
     (0.70, "licen", "(?:{name}) " + LICENSE),
 )
 PHRASE_CONFIDENCE = 0.95
+# Label: characteristic words of the licence's own text or its standard header.
+GNU_HEADER = "general public license as published by the free software foundation"
+SIGNATURES = {
+    "gpl-2": (f"gnu {GNU_HEADER} either version 2", f"gnu {GNU_HEADER} version 2", "gnu general public license version 2 june 1991"),
+    "gpl-3": (f"gnu {GNU_HEADER} either version 3", f"gnu {GNU_HEADER} version 3", "gnu general public license version 3 29 june 2007"),
+    "lgpl-2": (f"gnu library {GNU_HEADER} either version 2", f"gnu library {GNU_HEADER} version 2"),
+    "lgpl-2.1": (f"gnu lesser {GNU_HEADER} either version 2 1", f"gnu lesser {GNU_HEADER} version 2 1"),
+    "lgpl-3": (f"gnu lesser {GNU_HEADER} either version 3", f"gnu lesser {GNU_HEADER} version 3"),
+    "agpl-3": (f"gnu affero {GNU_HEADER} either version 3", f"gnu affero {GNU_HEADER} version 3"),
+    "mit": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
+    "bsd-2-clause": ("other materials provided with the distribution this software is provided by",),
+    "bsd-3-clause": (
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
+    "bsd-4-clause": ("all advertising materials mentioning features or use of this software must display the following acknowledgement",),
+    "apache-2": ("www apache org licenses license 2 0",),
+    "mpl-2": ("this source code form is subject to the terms of the mozilla public license v 2 0",),
+    "zlib": ("altered source versions must be plainly marked as such and must not be misrepresented as being the original software",),
+    "bsl-1": ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",),
+    "unlicense": ("this is free and unencumbered software released into the public domain",),
+    "wtfpl": ("you just do what the fuck you want to",),
+}
+SIGNATURE_CONFIDENCE = 0.9
 
 
 class Rule(NamedTuple):
@@ -129,6 +160,12 @@ def notices(text: str) -> tuple[int, list[Notice]]:
         while at >= 0:
             found.append((at, at + len(phrase) + 1, label, PHRASE_CONFIDENCE, True))
             at = joined.find(f" {phrase} ", at + 1)
+    for label, phrases in SIGNATURES.items():
+        for phrase in phrases:
+            at = joined.find(f" {phrase} ")
+            while at >= 0:
+                found.append((at, at + len(phrase) + 1, label, SIGNATURE_CONFIDENCE, False))
+                at = joined.find(f" {phrase} ", at + 1)
     signs = {sign for sign in {sign for _, sign, _ in FORMS} if sign in joined}
     for rule in rules() if signs else ():
         if rule.sign in signs and any(k in joined for k in rule.keywords):
