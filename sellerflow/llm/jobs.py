@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow.llm import licenses, packing, pieces, private_data, secrets, simhash, spherical, token_counts, topk, toxicity
+from sellerflow.llm import licenses, mixing, packing, pieces, private_data, secrets, simhash, spherical, token_counts, topk, toxicity
 from sellerflow.llm.batches import tokenizer_file
 from sellerflow.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """All documents as token pieces placed in sequences of 4096."""
     definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
     return packing.pack_texts(read_table(spark, folder, "documents"), definition)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix(docs, mixing.cycled_weights(docs, (1, 2, 3)))
