@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow.llm import licenses, mixing, packing, pieces, private_data, secrets, simhash, spherical, token_counts, topk, toxicity
+from sellerflow.llm import lexical, licenses, mixing, negatives, packing, pieces, private_data, secrets, simhash, spherical, token_counts, topk, toxicity
 from sellerflow.llm.batches import tokenizer_file
 from sellerflow.sources.tables import read_table
 
@@ -113,3 +113,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, folder, "documents")
     return mixing.mix(docs, mixing.cycled_weights(docs, (1, 2, 3)))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, those of other labels that come close to its best positives.
+
+    Every seventh embedding counts as mislabelled and gets the next label, so that labels and
+    vectors disagree as they do in practice.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", label.alias("label"), topk.whole_steps(F.col("embedding")).alias("vector"))
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
