@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,21 @@ def save(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@lru_cache(maxsize=1)
+def resident(make: Callable, *args):
+    """``make(*args)``, held by a worker process until another is asked for.
+
+    Spark uses worker processes again from step to step, so what one step has remembered would
+    otherwise stay in memory through all later ones. ``resident.cache_clear()`` lets go of it.
+    """
+    return make(*args)
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE."""
+    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def map_column(
     rows: DataFrame,
     column: str,
@@ -50,12 +66,10 @@ def map_column(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [field.type for field in arrow][len(keep):]
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                made = compute(part.column(len(keep)).to_pylist())
-                columns = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *columns], schema=arrow)
+        for part in slices(batches):
+            made = compute(part.column(len(keep)).to_pylist())
+            columns = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *columns], schema=arrow)
 
     return source.mapInArrow(run, out)
 

@@ -14,7 +14,6 @@ import json
 import os
 import zlib
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 from string import punctuation
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellerflow.llm.batches import map_column, save
+from sellerflow.llm.batches import map_column, resident, save
 
 REMEMBERED = 700_000  # chunks of text whose ids a worker remembers
 WORDS_AT_ONCE = 64  # new words encoded as one text
@@ -46,13 +45,25 @@ class ChunkTokenizer:
         special = {c for token in parts.get("added_tokens") or () for c in token["content"]}
         self.stops = "".join(c for c in punctuation if c not in special)
         suffix = parts["model"].get("end_of_word_suffix")
+        self.letters: dict[str, bool] = {}
         self.last_of_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.last_of_word[[i for token, i in self.tokenizer.get_vocab(False).items() if token.endswith(suffix)]] = True
 
+    def ends_word(self, char: str) -> bool:
+        """Whether punctuation after ``char`` is parted from it: it must still be a letter or digit once normalized.
+
+        Some letters become a plain letter and a mark, which would go with the punctuation.
+        """
+        if char not in self.letters:
+            normalizer = self.tokenizer.normalizer
+            plain = normalizer.normalize_str(char) if normalizer else char
+            self.letters[char] = plain[-1:].isalnum()
+        return self.letters[char]
+
     def learn(self, chunks: set[str]) -> None:
         """Remember the ids of new chunks; a word before punctuation is encoded without it."""
-        words = {c: w for c in chunks if (w := c.rstrip(self.stops)) and w != c and w[-1].isalnum()}
+        words = {c: w for c in chunks if (w := c.rstrip(self.stops)) and w != c and self.ends_word(w[-1])}
         new = chunks.difference(words).union(words.values(), {c[len(w) :] for c, w in words.items()}).difference(self.known)
         letters = [c for c in new if c.isalpha()]
         for start in range(0, len(letters), 10_000):
@@ -94,9 +105,8 @@ class ChunkTokenizer:
         return ids
 
 
-@lru_cache(maxsize=2)
-def loaded(definition: str) -> ChunkTokenizer:
-    """One tokenizer per worker process, without threads of its own: Spark already uses every core."""
+def quiet_tokenizer(definition: str) -> ChunkTokenizer:
+    """A tokenizer without threads of its own: Spark already uses every core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkTokenizer(definition)
 
@@ -116,7 +126,7 @@ def cut_texts(
 
     def compute(texts: list[str]):
         rows = []
-        for ids in loaded(definition).encode(texts):
+        for ids in resident(quiet_tokenizer, definition).encode(texts):
             ids += end
             cuts = range(0, len(ids), 4 * capacity)
             parts = [ids[at : at + 4 * capacity] for at in cuts]

@@ -3,16 +3,15 @@
 Writers hide words by look-alike characters, spaces between letters and repeated letters. Such a
 stretch is read as a noisy copy of plain text: a lattice offers for every character what it may
 stand for, and a Viterbi search finds the reading that a character model of the corpus finds
-most likely. Words, plain or restored, are then weighed by how much more often words with the
-same beginning occur in texts labelled toxic, and a logistic model turns a text's weightiest
-words into a score.
+most likely. Words, plain or restored, are then weighed by how much more often they occur in
+texts labelled toxic, and a logistic model turns a text's weights into a score. Words in scripts
+other than Latin are weighed as they stand.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerflow.llm.batches import map_column, save
+from sellerflow.llm.batches import map_column, resident, save
 from sellerflow.llm.logistic import fit_logistic
 
 Model = tuple[np.ndarray, dict[bytes, float], np.ndarray, frozenset[bytes]]  # as train() gives it
@@ -32,21 +31,22 @@ LOOKS_LIKE = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 SUBSTITUTE, DROP_GAP, DROP_REPEAT = 1.5, 0.7, 0.7  # cost of each step of the noisy channel, in nats
-BEAM = 48
-WORDS_KEPT = 3  # weightiest words of a text that the score rests on
 LABELLED_ROWS = 10_000  # most labelled texts of each class to learn from
-FEATURES = 20_000  # most word beginnings that get a weight
-LEAST = 3  # toxic texts that a word beginning must occur in to get a weight
-COMMON_WORDS = 100_000  # most words that count as plain, so that nothing is sought behind them
+LEAST = 3  # toxic texts that a word must occur in to get a weight, and clean ones to count as plain
 FREE = 2.0  # log-odds below which a word is no evidence
 REMEMBERED = 700_000
 
 
+OTHER = 127
+LETTER_RUNS = re.compile(r"[^\W\d_]+")
+
+
 @lru_cache(maxsize=1)
 def folding() -> np.ndarray:
-    """Code point to ASCII: lower case, no accents; 0 for what is not seen, ~ for other letters."""
+    """Code point to ASCII: lower case, no accents; 0 for what is not seen, OTHER for letters of other scripts."""
     table = np.full(0x110000, ord("~"), "u1")
-    for code in range(0x10000):
+    table[0x20000:0x40000] = OTHER  # ideographs
+    for code in range(0x20000):
         char = chr(code)
         if code < 128:
             table[code] = ord(char.lower()) if code > 32 else 32
@@ -56,8 +56,10 @@ def folding() -> np.ndarray:
             table[code] = 32
         elif "a" <= (plain := unicodedata.normalize("NFKD", char)[:1].lower()) <= "z":
             table[code] = ord(plain)
-    # Cyrillic and Greek letters that look like Latin ones, and sharp s.
-    for char, plain in zip("аеорсухіѕјοανß", "aeopcyxisjoavs", strict=True):
+        elif char.isalpha():
+            table[code] = OTHER
+    # Cyrillic and Greek letters that look like Latin ones, and Latin ones that are no accented others.
+    for char, plain in zip("аеорсухіѕјοανßæœøłđð", "aeopcyxisjoavsaooldd", strict=True):
         table[ord(char)] = ord(plain)
     return table
 
@@ -68,6 +70,15 @@ def fold(text: str) -> bytes:
     return folding()[codes].tobytes().replace(b"\0", b"")
 
 
+def other_words(text: str, folded: bytes) -> set[bytes]:
+    """The text's words with letters of other scripts; ideographs, written without spaces, in pairs."""
+    if OTHER not in folded:
+        return set()
+    found = {word for word in LETTER_RUNS.findall(text.lower()) if OTHER in fold(word)}
+    runs = [word for word in found if len(word) > 2 and max(word) >= "\u2e80"]
+    return {word.encode() for word in found.union(run[i : i + 2] for run in runs for i in range(len(run) - 1))}
+
+
 LETTERS = np.array([c - 96 if 97 <= c <= 122 else 0 for c in range(256)], "i4")
 GAPS = bytes(c if 97 <= c <= 122 else 32 for c in range(256))
 
@@ -129,7 +140,7 @@ def restore(noisy: bytes, costs: np.ndarray, all_letters: bool = False) -> bytes
                 offer(state, cost + (SUBSTITUTE if letters else DROP_GAP), reading)
                 if state % SYMBOLS:
                     offer(state % square * SYMBOLS, cost + float(costs[state, 0]), (reading, " "))
-        readings = dict(sorted(following.items(), key=lambda r: r[1][0])[:BEAM])
+        readings = following
     _, reading = min(((cost + float(costs[state, 0]), reading) for state, (cost, reading) in readings.items()), key=lambda r: r[0])
     letters = []
     while reading:
@@ -138,11 +149,6 @@ def restore(noisy: bytes, costs: np.ndarray, all_letters: bool = False) -> bytes
     return "".join(reversed(letters)).encode()
 
 
-def beginnings(word):
-    """The features of a word: its first four to six letters, or all of a shorter one."""
-    return [word[:n] for n in range(4, min(6, len(word)) + 1)] or [word]
-
-
 # Single letters (or look-alikes) kept apart by single signs.
 SPACED = re.compile(rb"(?<![a-z0-9@$!|])[a-z0-9@$!|](?:[ ._*~-][a-z0-9@$!|](?![a-z0-9@$!|])){3,}")
 DISGUISED = re.compile(rb"[a-z][0-9@$!|+(]+[a-z]|^[0-9@$!|+(]+[a-z]{2}|[a-z]{2}[0-9@$|+]+$|([a-z])\1\1")
@@ -177,14 +183,13 @@ class Reader:
         return tokens
 
     def words(self, text: str) -> set[bytes]:
-        return {word for token in self.tokens(text) for word in self.read(token)}
+        return {word for token in self.tokens(text) for word in self.read(token)} | other_words(text, fold(text))
 
 
 # Neighbouring fragments of words, whatever parts them.
 FRAGMENT = rb"[a-z0-9@$!|+(]"
 FRAGMENTS = re.compile(rb"(?<!%b)%b{1,4}+(?:[^a-z0-9@$!|+(]{1,3}+%b{1,4}+(?!%b))+" % ((FRAGMENT,) * 4))
 PARTS = re.compile(FRAGMENT + rb"+")
-TOGETHER = 12  # fragments read as one word
 # Each sign as a letter it may stand for, with l as i, for which the same signs stand.
 OUTLINE = bytes(ord(LOOKS_LIKE.get(chr(c), chr(c))[0].replace("l", "i")) for c in range(256))
 NO_LETTERS = bytes(c for c in range(256) if not 97 <= c <= 122)
@@ -204,7 +209,9 @@ class Scorer(Reader):
         super().__init__(costs)
         self.weights, self.logistic, self.common = weights, logistic, common
         self.heaviest: dict[bytes, tuple[bytes, float]] = {}
-        self.starts = {outline(w) for w in weights if len(w) > 3}
+        self.starts = {outline(w) for w in weights if len(w) > 3 and w.isascii()}
+        self.lengths = sorted({len(start) for start in self.starts})
+        self.together = 2 * max(self.lengths, default=0)  # fragments that may make up one word
         self.short = {w.translate(OUTLINE) for w in weights if len(w) < 4}
         self.short_outlines = {outline(w) for w in self.short}
 
@@ -218,7 +225,7 @@ class Scorer(Reader):
             if plain in self.common or plain == bare and not REPEATS.search(bare):
                 continue
             for drawn in {outline(bare), outline(bare.translate(None, NO_LETTERS))}:
-                if drawn in self.short_outlines or any(drawn[:n] in self.starts for n in range(1, 7)):
+                if drawn in self.short_outlines or any(drawn[:n] in self.starts for n in self.lengths):
                     words += restore(bare, self.costs).split() + restore(bare, self.costs, all_letters=True).split()
                     break
         return words
@@ -232,9 +239,9 @@ class Scorer(Reader):
             if self.common.issuperset(parts):
                 continue
             for i in range(len(parts) - 1):
-                near = parts[i : i + TOGETHER]
+                near = parts[i : i + self.together]
                 drawn, own = outline(b"".join(near)), len(outline(near[0]))
-                if any(drawn[:n] in self.starts for n in range(own + 1, 7)) or any(
+                if any(n > own and drawn[:n] in self.starts for n in self.lengths) or any(
                     b"".join(near[:n]).translate(OUTLINE) in self.short for n in (2, 3)
                 ):
                     tokens.add(b" ".join(near))
@@ -242,14 +249,15 @@ class Scorer(Reader):
 
     def weigh(self, token: bytes) -> tuple[bytes, float]:
         """The weightiest word of a token, and its weight."""
-        weighed = [(max(self.weights.get(b, 0.0) for b in beginnings(w)), w) for w in self.read(token)]
+        weighed = [(self.weights.get(w, 0.0), w) for w in self.read(token)]
         weight, word = max(weighed, default=(0.0, b""))
         return word, weight
 
     def score(self, text: str) -> float:
-        heaviest, found = self.heaviest, {}
+        heaviest = self.heaviest
         if len(heaviest) > REMEMBERED:
             heaviest.clear()
+        found = {word: self.weights[word] for word in other_words(text, fold(text)) & self.weights.keys()}
         for token in self.tokens(text):
             known = heaviest.get(token)
             if known is None:
@@ -260,17 +268,17 @@ class Scorer(Reader):
 
 
 def evidence(weights: list[float]) -> np.ndarray:
-    """What the logistic model sees of a text: a constant and its highest weights."""
-    top = sorted(weights, reverse=True)[:WORDS_KEPT]
-    return np.array([1.0, *top, *[0.0] * (WORDS_KEPT - len(top))])
+    """What the logistic model sees of a text: a constant, its highest weight and how much all others add."""
+    highest = max(weights, default=0.0)
+    return np.array([1.0, highest, np.log1p(sum(weights) - highest)])
 
 
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -> Model:
-    """(letter costs, weight by word beginning, logistic model, common words) from ``docs`` and ``labels``.
+    """(letter costs, weight by word, logistic model, common words) from ``docs`` and ``labels``.
 
     The character model counts all of ``docs``. Weights rest on at most LABELLED_ROWS labelled
-    texts of each class, of those where ``may_learn`` (over doc_id) holds; a text whose labels
-    disagree counts as toxic. Without labelled texts of both classes all weights are zero.
+    texts of each class, of those where ``may_learn`` (over doc_id) holds, which also bounds the
+    model's size; a text whose labels disagree counts as toxic. Without labelled texts of both classes all weights are zero.
     """
     costs = letter_costs(count_letters(docs))
     usable = labels.where("doc_id is not null and toxic is not null")
@@ -281,73 +289,60 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
     sizes = {y: max(1, min(LABELLED_ROWS, totals.get(y, 0))) for y in (0, 1)}
 
     def read(texts: list[str]):
-        reader = reader_for(costs.tobytes())
+        reader = resident(new_reader, costs.tobytes())
         return ([sorted(w.decode() for w in reader.words(t)) for t in texts],)
 
     stored = save(map_column(sample, "text", read, "words array<string>", ("toxic",)), "toxicity")
 
-    def count(label: int, parts=beginnings) -> DataFrame:
-        """In how many of the label's texts each word beginning (or other part of a word) occurs."""
+    def count(label: int) -> DataFrame:
+        """In how many of the label's texts each word occurs."""
+        return stored.where(F.col("toxic") == label).select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: Counter[str] = Counter()
-            for batch in batches:
-                for words in batch.column(0).to_pylist():
-                    seen.update({b for w in words for b in parts(w)})
-            yield pa.RecordBatch.from_pydict({"feature": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
-
-        counted = stored.where(F.col("toxic") == label).select("words").mapInArrow(run, "feature string, n bigint")
-        return counted.groupBy("feature").agg(F.sum("n").alias("n"))
-
-    # Bound on the binomial chance that so many of a beginning's texts are toxic ones. More texts
+    # Bound on the binomial chance that so many of a word's texts are toxic ones. More texts
     # bring more words to be mistaken about, so the chance must be below one in their number.
-    both = count(1).where(F.col("n") >= LEAST).join(count(0).withColumnRenamed("n", "clean"), "feature", "left").fillna(0, ["clean"])
+    both = count(1).where(F.col("n") >= LEAST).join(count(0).withColumnRenamed("n", "clean"), "word", "left").fillna(0, ["clean"])
     share, n, c = sizes[1] / (sizes[0] + sizes[1]), F.col("n"), F.col("clean")
     sure = n * F.log(n / (n + c) / share) + F.when(c > 0, c * F.log(c / (n + c) / (1 - share))).otherwise(0.0)
     telling = both.where(n / (n + c) > share).withColumn("sure", sure).where(F.col("sure") >= float(np.log(sizes[0] + sizes[1])))
-    chosen_rows = telling.orderBy(F.desc("sure"), "feature").limit(FEATURES).collect()
-    toxic = {r["feature"]: r["n"] for r in chosen_rows}
-    clean = {r["feature"]: r["clean"] for r in chosen_rows}
-    plain = count(0, lambda w: [w]).where((F.col("n") >= LEAST) & (F.length("feature") > 1)).orderBy(F.desc("n"), "feature").limit(COMMON_WORDS)
-    common = frozenset(r["feature"].encode() for r in plain.collect())
-
-    def weigh(feature: str, own_toxic: int = 0, own_clean: int = 0) -> float:
-        if feature not in toxic:
+    seen = {r["word"]: (r["n"], r["clean"]) for r in telling.collect()}  # words of the bounded sample
+    plain = count(0).where((F.col("n") >= LEAST) & (F.length("word") > 1))
+    common = frozenset(r["word"].encode() for r in plain.collect())
+
+    def weigh(word: str, own_toxic: int = 0, own_clean: int = 0) -> float:
+        if word not in seen:
             return 0.0
-        a = (toxic[feature] - own_toxic + 0.1) / (sizes[1] + 1)
-        b = (clean.get(feature, 0) - own_clean + 0.5) / (sizes[0] + 1)
+        a = (seen[word][0] - own_toxic + 0.1) / (sizes[1] + 1)
+        b = (seen[word][1] - own_clean + 0.5) / (sizes[0] + 1)
         return max(0.0, float(np.log(a / b)) - FREE)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text as it looks by the counts of all others."""
         for batch in batches:
             rows = [
-                evidence([max(weigh(b, y, 1 - y) for b in beginnings(w)) for w in words]).tolist()
+                evidence([weigh(w, y, 1 - y) for w in words]).tolist()
                 for y, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_pydict({"toxic": batch.column(0), "seen": pa.array(rows, pa.list_(pa.float64()))})
 
     rows = stored.mapInArrow(observe, f"toxic {dict(stored.dtypes)['toxic']}, seen array<double>").collect()  # the bounded sample
-    weights = {f.encode(): w for f in toxic if (w := weigh(f)) > 0}
+    weights = {word.encode(): w for word in seen if (w := weigh(word)) > 0}
     if len({r["toxic"] for r in rows}) < 2:
-        return costs, {}, np.array([-3.0] + [0.0] * WORDS_KEPT), common
+        return costs, {}, np.array([-3.0, 0.0, 0.0]), common
     y = np.array([r["toxic"] for r in rows], float)
     share = np.where(y == 1, totals[1] / sizes[1], totals[0] / sizes[0])  # as in all labelled texts
     return costs, weights, fit_logistic(np.array([r["seen"] for r in rows]), y, share), common
 
 
-@lru_cache(maxsize=1)
-def reader_for(costs: bytes) -> Reader:
+def new_reader(costs: bytes) -> Reader:
     return Reader(np.frombuffer(costs, "f4").reshape(-1, SYMBOLS))
 
 
-@lru_cache(maxsize=1)
-def scorer_for(costs: bytes, weights: tuple, logistic: bytes, common: frozenset[bytes]) -> Scorer:
+def new_scorer(costs: bytes, weights: tuple, logistic: bytes, common: frozenset[bytes]) -> Scorer:
     return Scorer(np.frombuffer(costs, "f4").reshape(-1, SYMBOLS), dict(weights), np.frombuffer(logistic), common)
 
 
 def packed_model(model: Model) -> tuple[bytes, tuple, bytes, frozenset[bytes]]:
-    """A model of :func:`train` as :func:`scorer_for` takes it."""
+    """A model of :func:`train` as :func:`new_scorer` takes it."""
     costs, weights, logistic, common = model
     return costs.tobytes(), tuple(weights.items()), logistic.tobytes(), common
 
@@ -357,7 +352,7 @@ def score_texts(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id"
     sent = docs.sparkSession.sparkContext.broadcast(packed_model(model))
 
     def compute(texts: list[str]):
-        scorer = scorer_for(*sent.value)
+        scorer = resident(new_scorer, *sent.value)
         return ([scorer.score(t) for t in texts],)
 
     return map_column(docs, "text", compute, "score double", keep)
