@@ -30,6 +30,64 @@ from sellerflow.operators.keys import ordinal_within
 from sellerflow.operators.staging import catalog_first_rows
 
 
+def run_days(staged: DataFrame) -> DataFrame:
+    """``run_day``: every date from the first to the last landing day of any line."""
+    landed = F.to_date("landed_at")
+    ends = staged.agg(F.min(landed).alias("first"), F.max(landed).alias("last"))
+    return ends.select(F.explode(F.sequence("first", "last")).alias("run_day"))
+
+
+def last_runs(dated: DataFrame, days: DataFrame, start: dt.date) -> DataFrame:
+    """(purchase_day, last_run): the last daily sync that still accepts lines of a purchase date.
+
+    The mark rises from run to run, so a date is accepted up to the run before the first with a
+    later mark. Marks and dates are sorted together, which finds that run for every date at
+    once. All tables here have a row for each day, not for each line.
+    """
+    latest = dated.groupBy(F.col("landed_day").alias("run_day")).agg(F.max("purchase_day").alias("_latest"))
+    earlier = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.greatest(F.lit(start), F.max("_latest").over(earlier))
+    marks = days.join(latest, "run_day", "left").select(mark.alias("purchase_day"), "run_day")
+    dates = dated.select("purchase_day", F.lit(None).cast("date").alias("run_day")).distinct()
+    up_to = F.max("run_day").over(Window.orderBy("purchase_day"))
+    return marks.unionByName(dates).withColumn("last_run", up_to).where("run_day is null").select("purchase_day", "last_run")
+
+
+def sync_events(staged: DataFrame, catalog: DataFrame, days: DataFrame, start: dt.date) -> DataFrame:
+    """Every purchase that each daily sync classifies, once for each run that sees it.
+
+    ``staged`` holds the sync sellers' staged lines, ``catalog`` the staged starting catalog and
+    ``days`` the runs. A purchase is labelled as in a single sync whose order is run, then
+    row_ord: what a run leaves in the catalog is what later ones find there.
+    """
+    dated = staged.where("purchase_day is not null").withColumn("landed_day", F.to_date("landed_at"))
+    seen = cat.sync_purchases(dated).join(last_runs(dated, days, start), "purchase_day").where("landed_day <= last_run")
+    runs = seen.withColumn("run_day", F.explode(F.sequence("landed_day", "last_run")))
+    purchases = runs.select("tenant", "row_ord", "asin_key", "cost", "run_day", F.struct("run_day", "row_ord").alias("_arrival"))
+    events = cat.classify(purchases, catalog_first_rows(catalog), order="_arrival")
+    return events.select("run_day", "tenant", "row_ord", F.col("asin_key").alias("asin"), "cost", "prior_cost", "action")
+
+
+def prep_announcements(staged: DataFrame, first: dt.date, last: dt.date, start: dt.date) -> DataFrame:
+    """How often daily prep runs from ``first`` to ``last`` announced each dated line, and when.
+
+    The first run takes lines dated from ``start``, every later one those dated from the day
+    before it. The runs that announce a line are therefore a stretch of days, known from its
+    landing and purchase days alone.
+    """
+    landed, bought = F.to_date("landed_at"), F.col("purchase_day")
+    in_first = (landed == F.lit(first)) & (bought >= F.lit(start))
+    begin = F.greatest(landed, F.lit(first + dt.timedelta(days=1)))
+    end = F.least(F.date_add(bought, 1), F.lit(last))
+    later = F.greatest(F.datediff(end, begin) + 1, F.lit(0))
+    return staged.where("purchase_day is not null").select(
+        "tenant", "row_ord", "purchase_day",
+        (later + in_first.cast("int")).cast("bigint").alias("manifests"),
+        F.when(in_first, F.lit(first)).when(later > 0, begin).alias("first_run"),
+        F.when(later > 0, end).when(in_first, F.lit(first)).alias("last_run"),
+    )
+
+
 def marks_by_landing_day(lines: DataFrame, start: dt.date) -> DataFrame:
     """(landed_day, mark): the shared mark a daily run holds when it starts on that landing day."""
     per_day = lines.groupBy("landed_day").agg(F.max("purchase_day").alias("_latest"))
