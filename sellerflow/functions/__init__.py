@@ -5,7 +5,7 @@ runs inside whole-stage codegen on the executors.
 """
 
 from sellerflow.functions.text import MISSING_TOKENS, WHITESPACE, is_missing, normalize_missing, strip_ws, normalize_key, blank_if_null
-from sellerflow.functions.numbers import PLAIN_NUMBER, plain_number, parse_money, coerce_number, whole_number
+from sellerflow.functions.numbers import PLAIN_NUMBER, plain_number, parse_money, coerce_number, number_text, whole_number
 from sellerflow.functions.dates import parse_timestamp, parse_date, format_date, parse_mark
 from sellerflow.functions.prices import (
     LIST_PRICE_MARKUP,
@@ -22,7 +22,7 @@ from sellerflow.functions.sku import generate_sku
 
 __all__ = [
     "MISSING_TOKENS", "WHITESPACE", "is_missing", "normalize_missing", "strip_ws", "normalize_key", "blank_if_null",
-    "PLAIN_NUMBER", "plain_number", "parse_money", "coerce_number", "whole_number",
+    "PLAIN_NUMBER", "plain_number", "parse_money", "coerce_number", "number_text", "whole_number",
     "parse_timestamp", "parse_date", "format_date", "parse_mark",
     "LIST_PRICE_MARKUP", "clean_sale_price", "is_exact_replen", "mentions_replen", "requested_list_price",
     "listing_price", "format_money", "format_signed",

@@ -32,6 +32,11 @@ def parse_money(c) -> Column:
     return plain_number(strip_ws(F.translate(_col(c), "$,", "")))
 
 
+def number_text(c) -> Column:
+    """The shortest decimal text of a DOUBLE, with a fraction and without exponent: '5.0', '12.35'."""
+    return F.call_function("format_number", _col(c), F.lit("0.0" + "#" * 40))
+
+
 def whole_number(c) -> Column:
     """BIGINT of a trimmed whole number ('12', '+3'), else NULL."""
     t = strip_ws(c)

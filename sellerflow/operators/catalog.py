@@ -62,7 +62,7 @@ def since(staged: DataFrame, mark: dt.date) -> DataFrame:
 
 
 def for_tenants(df: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Keep the rows of the given sellers; the seller table is broadcast after a size check."""
+    """Keep the rows of the given sellers."""
     return df.join(tenants.select("tenant").distinct(), "tenant", "left_semi")
 
 
@@ -172,14 +172,19 @@ def new_catalog_rows(events: DataFrame, order: str = "row_ord") -> DataFrame:
 CATALOG_OUTPUT = ("tenant", "row_ord", "asin", "sku", "title", "labels", "cost", "vat_category", "hide", "notes")
 
 
+def catalog_columns(catalog: DataFrame) -> list[str]:
+    """The columns of a stored catalog: the known ones, then those that only pass through."""
+    return [*CATALOG_OUTPUT, *[c for c in catalog.columns if c not in (*CATALOG_OUTPUT, "asin_key")]]
+
+
 def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord") -> DataFrame:
     """The catalog after a sync: fills applied, then one appended row per NEW event.
 
     Appended rows continue the seller's row_ord (highest existing, or 0) in event
     order, so a second run over the same input finds every key and appends nothing.
-    Adds ``appended``.
+    Columns the job doesn't know are kept, null in appended rows. Adds ``appended``.
     """
-    existing = apply_cost_fills(catalog, events, order).select(*CATALOG_OUTPUT, F.lit(False).alias("appended"))
+    existing = apply_cost_fills(catalog, events, order).select(*catalog_columns(catalog), F.lit(False).alias("appended"))
     new_rows = new_catalog_rows(events, order)
     ranked = ordinal_within(new_rows, ["tenant"], "_seq", "_n", bucket_key=_order_number(new_rows, "_seq"))
     top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
@@ -190,7 +195,7 @@ def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord"
         F.lit(None).cast("string").alias("notes"),
         F.lit(True).alias("appended"),
     )
-    return existing.unionByName(appended)
+    return existing.unionByName(appended, allowMissingColumns=True)
 
 
 def _order_number(df: DataFrame, column: str) -> Column:
@@ -272,20 +277,10 @@ def layout_listing_rows(listings: DataFrame, headers: DataFrame, positions: dict
     return listings.select("tenant", "row_ord", cells.alias("cells"))
 
 
-def listing_columns(headers: DataFrame) -> list[tuple[int, str]]:
-    """(position, column title) for every template position; blank or repeated headers get 'column <p>'."""
-    rows = sorted((r["position"], r["header"]) for r in headers.collect())
-    width = max((p for p, _ in rows), default=0)
-    by_pos = dict(rows)
-    seen: set[str] = set()
-    out = []
-    for p in range(1, width + 1):
-        title = (by_pos.get(p) or "").strip()
-        if not title or title in seen:
-            title = f"column {p}"
-        seen.add(title)
-        out.append((p, title))
-    return out
+def listing_titles(headers: DataFrame) -> list[str]:
+    """The template's header row from position 1 to its last, '' where a header is missing."""
+    titles = {r["position"]: r["header"] or "" for r in headers.collect()}
+    return [titles.get(p, "") for p in range(1, max(titles, default=0) + 1)]
 
 
 def first_rows_flag(catalog: DataFrame) -> DataFrame:

@@ -13,13 +13,15 @@ from sellerflow.functions import (
     format_date,
     listing_price,
     normalize_key,
+    normalize_missing,
     requested_list_price,
     units_in_bundle,
 )
 from sellerflow.operators.catalog import first_rows_flag
-from sellerflow.operators.staging import STAGED_SCHEMA
+from sellerflow.operators.staging import STAGED_SCHEMA, stage_buy_sheet
 from sellerflow.plans.inputs import staged_buy_sheet, staged_catalog
 from sellerflow.session import new_run_folder
+from sellerflow.sources.files import read_purchase_sheets
 
 
 STAGING_COLUMNS = ("tenant", "row_ord", "landed_at", "purchase_ts", "asin_key", "cost", "sale_clean", "is_replen")
@@ -30,9 +32,14 @@ def write_staging(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Returns the written table, read with the staged schema so that seller ids stay text.
     """
-    path = posixpath.join(out, "staging")
-    staged_buy_sheet(spark, folder).write.mode("errorifexists").partitionBy("tenant").parquet(path)
-    return read_staging(spark, path)
+    return save_staging(staged_buy_sheet(spark, folder), posixpath.join(out, "staging"))
+
+
+def save_staging(staged: DataFrame, path: str) -> DataFrame:
+    """Write staged lines by seller. They are dealt by seller first, large ones over several tasks,
+    so that a task writes a few files and not one for every seller."""
+    staged.hint("rebalance", "tenant").write.mode("errorifexists").partitionBy("tenant").parquet(path)
+    return read_staging(staged.sparkSession, path)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -50,6 +57,29 @@ def ingest_buy_sheet(spark: SparkSession, folder: str, out: str | None = None) -
     return write_staging(spark, folder, out).select(*STAGING_COLUMNS)
 
 
+LANDED_COLUMNS = ("purchase_ts", "product_name", "asin_key", "cost", "sale_clean", "amount_purchased", "order_no")
+
+
+def land_sheets(spark: SparkSession, root: str, mappings: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Land sellers' raw CSV purchase sheets as the typed staging table that every run can read.
+
+    ``root`` has a folder of CSV files for each seller, whose headers may differ; ``mappings``
+    (tenant, column, header) names the columns that sellers call by names of their own. Written
+    below ``out``: ``staging``, to be given to the runs, and ``rejected`` with the sheets that
+    lack a product id or cost column, which don't keep the others from landing.
+    """
+    out = out or new_run_folder(spark, "land_sheets")
+    lines, rejected = read_purchase_sheets(spark, root, mappings)
+    rejected.write.parquet(posixpath.join(out, "rejected"))
+    return save_staging(stage_buy_sheet(lines), posixpath.join(out, "staging"))
+
+
+def landed_lines(staged: DataFrame) -> DataFrame:
+    """The typed cells of landed lines: one row for each line of a seller's sheet, counted from 1."""
+    as_typed = {c: normalize_missing(c) for c in ("product_name", "amount_purchased", "order_no")}
+    return staged.withColumns(as_typed).select("tenant", F.col("row_ord").alias("line"), *LANDED_COLUMNS)
+
+
 def ingest_cost_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Catalog rows with trimmed keys, the row lookups use per key, and rows per key.
 

@@ -49,6 +49,7 @@ def sync_inputs(
     catalog: DataFrame | None = None,
     watermarks: DataFrame | None = None,
     per_tenant: bool = False,
+    skip_missing_cost: bool = False,
 ) -> SyncInputs:
     """Classify the purchases a sync run sees.
 
@@ -57,7 +58,8 @@ def sync_inputs(
     read no registry. ``staged`` may supply an already written staging table,
     ``catalog`` and ``watermarks`` a stored catalog version and watermark table in
     place of the folder's. With ``per_tenant`` each registry seller starts from its own
-    stored mark ('sync/<tenant>') when it has one, else from the shared mark.
+    stored mark ('sync/<tenant>') when it has one, else from the shared mark. With
+    ``skip_missing_cost`` purchases without a readable cost are left out of the comparison.
     """
     staged = (staged if staged is not None else staged_buy_sheet(spark, folder)).select(*SYNC_COLUMNS)
     marks = watermarks if watermarks is not None else sources.watermarks(spark, folder)
@@ -79,7 +81,9 @@ def sync_inputs(
     else:
         candidates = cat.since(scoped, mark)
     book = stage_catalog(catalog) if catalog is not None else staged_catalog(spark, folder)
-    events = cat.classify(cat.sync_purchases(candidates), catalog_first_rows(book), salt)
+    purchases = cat.sync_purchases(candidates)
+    purchases = purchases.where("cost is not null") if skip_missing_cost else purchases
+    events = cat.classify(purchases, catalog_first_rows(book), salt)
     return SyncInputs(mark, tenants, candidates, book, events)
 
 

@@ -2,17 +2,19 @@
 
 from sellerflow.sinks.files import (
     CSV_WRITE_OPTIONS,
-    commit_marker_exists,
+    path_exists,
     committed_versions,
     latest_version,
+    next_version,
     read_marker,
     read_snapshot,
     write_marker,
     write_snapshot,
     write_tenant_csv,
+    written_files,
 )
 
 __all__ = [
-    "CSV_WRITE_OPTIONS", "commit_marker_exists", "committed_versions", "latest_version", "read_marker", "read_snapshot",
-    "write_marker", "write_snapshot", "write_tenant_csv",
+    "CSV_WRITE_OPTIONS", "path_exists", "committed_versions", "latest_version", "next_version", "read_marker", "read_snapshot",
+    "write_marker", "write_snapshot", "write_tenant_csv", "written_files",
 ]

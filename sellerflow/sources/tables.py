@@ -56,8 +56,10 @@ def buy_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored cost catalog snapshot of every seller."""
-    return read_table(spark, folder, "catalog_rows", CATALOG_COLUMNS)
+    """The stored cost catalog snapshot of every seller, with any further columns it has."""
+    raw = read_table(spark, folder, "catalog_rows")
+    known = [F.col(c).cast(t).alias(c) for c, t in CATALOG_COLUMNS.items()]
+    return raw.select(*known, *[F.col(f"`{c}`") for c in raw.columns if c not in CATALOG_COLUMNS])
 
 
 def repricer_rows(spark: SparkSession, folder: str) -> DataFrame:

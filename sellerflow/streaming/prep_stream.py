@@ -28,7 +28,7 @@ MANIFEST_SCHEMA = "tenant string, row_ord bigint, " + ", ".join(f"{c} string" fo
 def fixed_start(spark: SparkSession, out: str, watermarks: DataFrame, pipeline: str) -> dt.date:
     """The stream's start date: the stored shared mark when first started, kept in ``out`` after that."""
     marker = posixpath.join(out, "_start")
-    if sinks.commit_marker_exists(spark, marker):
+    if sinks.path_exists(spark, marker):
         return dt.date.fromisoformat(sinks.read_marker(spark, marker).strip())
     start = control.shared_mark(watermarks, pipeline)
     sinks.write_marker(spark, marker, start.isoformat())

@@ -63,7 +63,7 @@ def start_sync_stream(
     tenants = control.sync_tenants(registry)
     catalog_root = posixpath.join(out, "catalog")
     if sinks.latest_version(spark, catalog_root) is None:
-        sinks.write_snapshot(catalog.select(*cat.CATALOG_OUTPUT), catalog_root, 0)
+        sinks.write_snapshot(catalog.select(*cat.catalog_columns(catalog)), catalog_root, 0)
     lines = read_landed_lines(spark, landed, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,9 @@
 """A hand-traced seller: every catalog-sync action, the manifest prices, the new catalog,
 the listing feed, the next watermark and the backfill. All rows are made up."""
 
+import csv
 import datetime as dt
+import glob
 
 import pytest
 
@@ -145,7 +147,8 @@ def test_sync_run_writes_catalog_and_listing_csv(spark, folder, tmp_path):
     assert [r["asin"] for r in catalog] == ["A1", "A2", "A2", "A9", "A3", "A6"]
     feed = spark.read.options(**opts).csv(f"{out}/listing_files/tenant=t1")
     assert feed.columns[:3] == ["Record Action", "Filler 2", "Your Search Term"]
-    assert "column 40" in feed.columns
+    header = next(csv.reader(open(sorted(glob.glob(f"{out}/listing_files/tenant=t1/part-*.csv"))[0])))
+    assert header == [h["header"] for h in template_headers()]
     assert [r["Your Search Term"] for r in feed.collect()] == ["A3", "A6"]
 
 
