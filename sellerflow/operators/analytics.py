@@ -68,12 +68,13 @@ def count_changes(
 ) -> DataFrame:
     """Per group, how many rows hold a value different from the previous row's (in ``order``).
 
-    Groups are cut into the deterministic buckets of :func:`with_buckets`, so a hot
-    group is split across tasks. Inside a bucket, ``lag`` compares neighbours; each
+    Rows are cut into the deterministic buckets of :func:`with_buckets` by the first column
+    of ``group`` alone, so a hot group is split across tasks and the table of buckets has a
+    row for each seller, not for each product. Inside a bucket, ``lag`` compares neighbours; each
     bucket's first row is compared with the previous bucket's last row through a table
     of one row per (group, bucket).
     """
-    bucketed = with_buckets(df, group, order, rows_per_bucket=rows_per_bucket)
+    bucketed = with_buckets(df, group[:1], order, rows_per_bucket=rows_per_bucket)
     w = Window.partitionBy(*group, "_b").orderBy(order)
     local = bucketed.withColumn("_prev", F.lag(value).over(w))
     inner = local.groupBy(*group).agg(

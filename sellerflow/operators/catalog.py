@@ -185,17 +185,28 @@ def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord"
     Columns the job doesn't know are kept, null in appended rows. Adds ``appended``.
     """
     existing = apply_cost_fills(catalog, events, order).select(*catalog_columns(catalog), F.lit(False).alias("appended"))
+    return existing.unionByName(appended_rows(catalog, events, order), allowMissingColumns=True)
+
+
+def changed_rows(catalog: DataFrame, events: DataFrame, order: str = "row_ord") -> DataFrame:
+    """Only the rows that :func:`upsert_catalog` changes or appends, as they stand afterwards."""
+    filled = catalog.join(cost_fills(events, order), ["tenant", "asin_key"]).withColumn("cost", F.col("fill_cost"))
+    new = appended_rows(catalog, events, order).drop("appended")
+    return filled.select(*catalog_columns(catalog)).unionByName(new, allowMissingColumns=True)
+
+
+def appended_rows(catalog: DataFrame, events: DataFrame, order: str = "row_ord") -> DataFrame:
+    """One catalog row per NEW event, numbered on from the seller's highest row_ord."""
     new_rows = new_catalog_rows(events, order)
     ranked = ordinal_within(new_rows, ["tenant"], "_seq", "_n", bucket_key=_order_number(new_rows, "_seq"))
     top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
-    appended = ranked.join(top, "tenant", "left").select(
+    return ranked.join(top, "tenant", "left").select(
         "tenant",
         (F.coalesce("_max", F.lit(0)) + F.col("_n") + 1).alias("row_ord"),
         "asin", "sku", "title", "labels", "cost", "vat_category", "hide",
         F.lit(None).cast("string").alias("notes"),
         F.lit(True).alias("appended"),
     )
-    return existing.unionByName(appended, allowMissingColumns=True)
 
 
 def _order_number(df: DataFrame, column: str) -> Column:

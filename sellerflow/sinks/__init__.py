@@ -2,6 +2,7 @@
 
 from sellerflow.sinks.files import (
     CSV_WRITE_OPTIONS,
+    changes_to,
     path_exists,
     committed_versions,
     latest_version,
@@ -15,6 +16,6 @@ from sellerflow.sinks.files import (
 )
 
 __all__ = [
-    "CSV_WRITE_OPTIONS", "path_exists", "committed_versions", "latest_version", "next_version", "read_marker", "read_snapshot",
+    "CSV_WRITE_OPTIONS", "changes_to", "path_exists", "committed_versions", "latest_version", "next_version", "read_marker", "read_snapshot",
     "write_marker", "write_snapshot", "write_tenant_csv", "written_files",
 ]

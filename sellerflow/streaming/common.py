@@ -37,11 +37,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(posixpath.join(root, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch folders of an output written by :func:`write_batch`, without the batch column."""
-    return spark.read.schema(schema).parquet(root)
-
-
 def run_available(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:

@@ -4,7 +4,8 @@ Micro-batch n reads the newest committed catalog version not above n, classifies
 lines against it in arrival order (landed_at, then row_ord), writes its events and
 listing rows, and commits catalog version n + 1 when it changed the catalog (a batch
 without new products or filled costs commits nothing). Version 0 is the stored
-catalog. A
+catalog. A version holds only the rows its batch changed; reading merges them, and every
+COMPACT_AFTER versions a whole catalog is written, so that reads stay short. A
 batch replayed after a failure therefore reads the catalog from before itself and
 rewrites the same outputs; the result does not depend on where batches split,
 because a key's settled cost only moves from unknown to known and every earlier
@@ -27,6 +28,7 @@ from sellerflow.sources.tables import table_path
 from sellerflow.streaming.common import read_landed_lines, run_available, write_batch
 
 ARRIVAL = "arrival"
+COMPACT_AFTER = 20
 EVENT_FIELDS = (
     "tenant", "row_ord", "asin_key", "sku", "product_name", "cost", "prior_cost", "action", "first_cost",
     "sale_price", ARRIVAL,
@@ -79,8 +81,12 @@ def start_sync_stream(
             (F.col("action") == "NEW") | ((F.col("action") == "FILL") & F.col("cost").isNotNull())
         )
         if changes.take(1):
-            after = cat.upsert_catalog(before, written, order=ARRIVAL).drop("appended")
-            sinks.write_snapshot(after, catalog_root, batch_id + 1)
+            if len(sinks.changes_to(session, catalog_root, version)[1]) < COMPACT_AFTER:
+                changed = cat.changed_rows(before, written, order=ARRIVAL)
+                sinks.write_snapshot(changed, catalog_root, batch_id + 1, changed_by=("tenant", "row_ord"))
+            else:
+                after = cat.upsert_catalog(before, written, order=ARRIVAL).drop("appended")
+                sinks.write_snapshot(after, catalog_root, batch_id + 1)
 
     run_available(lines, posixpath.join(out, "_checkpoint"), handle)
 

@@ -139,3 +139,8 @@ def test_cost_suggestions_on_held_out_lines(spark):
     ).first()
     assert stats["coverage"] > 0.9
     assert stats["mape"] < 0.1
+
+
+def test_cost_changes_need_no_broadcast_of_products(spark):
+    plan = analytics.count_changes(spark.range(10).selectExpr("1 t", "id k", "id o", "1.0 v"), ["t", "k"], "o", "v")._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "strategy=broadcast" in line and "k#" in line.split("strategy")[0]] == []

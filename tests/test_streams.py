@@ -106,8 +106,9 @@ def test_daily_stream_counts_every_line_once(spark, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-@pytest.mark.parametrize("per_trigger", [1, 3])
-def test_sync_stream_matches_batch_in_arrival_order(spark, tmp_path, per_trigger):
+@pytest.mark.parametrize(("per_trigger", "compact_after"), [(1, 20), (1, 1), (3, 20)])
+def test_sync_stream_matches_batch_in_arrival_order(spark, tmp_path, monkeypatch, per_trigger, compact_after):
+    monkeypatch.setattr(sync_stream, "COMPACT_AFTER", compact_after)
     folder = sf_dir("sf0.001")
     registry, catalog = sources.seller_registry(spark, folder), sources.catalog_rows(spark, folder)
     landing, rest = staged_landing(tmp_path)
@@ -128,9 +129,12 @@ def test_sync_stream_matches_batch_in_arrival_order(spark, tmp_path, per_trigger
         "tenant", "row_ord", "asin_key", "sku", "cost", "prior_cost", "action"
     )
     assert rows_of_spark(got) == rows_of_spark(want)
-    versions = sorted(int(n) for n in os.listdir(os.path.join(out, "catalog", "_commits")) if n.isdigit())
-    final = spark.read.parquet(os.path.join(out, "catalog", f"v={versions[-1]}"))
+    final = sinks.read_snapshot(spark, os.path.join(out, "catalog"))
     assert final.count() == catalog.count() + want.filter(F.col("action") == "NEW").count()
+    staged_purchases = cat.classify(purchases, catalog_first_rows(stage_catalog(catalog)), order="arrival")
+    whole = cat.upsert_catalog(stage_catalog(catalog), staged_purchases, order="arrival")
+    content = ("tenant", "asin", "sku", "title", "cost", "labels", "notes")
+    assert rows_of_spark(final.select(*content)) == rows_of_spark(whole.select(*content))
 
 
 def test_incremental_staging_adds_each_line_once(spark, tmp_path):
@@ -170,5 +174,7 @@ def test_sync_stream_commits_versions_only_for_changes(spark, tmp_path):
         max_files_per_trigger=1,
     )
     assert sinks.committed_versions(spark, os.path.join(out, "catalog")) == [0, 2]
-    final = spark.read.parquet(os.path.join(out, "catalog", "v=2"))
+    written = spark.read.parquet(os.path.join(out, "catalog", "v=2"))
+    assert [r["asin"] for r in written.collect()] == ["K2"]
+    final = sinks.read_snapshot(spark, os.path.join(out, "catalog"))
     assert sorted((r["row_ord"], r["asin"], r["cost"]) for r in final.collect()) == [(1, "K1", 1.0), (2, "K2", 2.0)]
