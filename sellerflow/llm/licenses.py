@@ -83,6 +83,8 @@ FORMS = (
     (0.80, "licen", LICENSE + " (?:is |type |name )?(?:{name})"),
     (0.70, "licen", "(?:{name}) " + LICENSE),
 )
+# Names that are everyday words, with those of their names that the two weakest forms may hold.
+EVERYDAY = {"ruby": "ruby programming language", "python-2": "python software foundation|psf python"}
 PHRASE_CONFIDENCE = 0.95
 # Label: characteristic words of the licence's own text or its standard header.
 GNU_HEADER = "general public license as published by the free software foundation"
@@ -136,11 +138,12 @@ class Notice(NamedTuple):
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """Every licence in every form of notice, the surest forms first."""
-    return [
-        Rule(label, sign, tuple(keywords.split("|")), confidence, re.compile(f" {form.format(name=names)}(?= )"))
-        for confidence, sign, form in FORMS
-        for label, (keywords, names) in LICENSES.items()
-    ]
+    found = []
+    for confidence, sign, form in FORMS:
+        for label, (keywords, names) in LICENSES.items():
+            names = EVERYDAY.get(label, names) if confidence < 0.9 else names
+            found.append(Rule(label, sign, tuple(keywords.split("|")), confidence, re.compile(f" {form.format(name=names)}(?= )")))
+    return found
 
 
 # ASCII letters in lower case, digits, and bytes of other characters make words; the rest parts them.

@@ -35,6 +35,7 @@ LABELLED_ROWS = 10_000  # most labelled texts of each class to learn from
 LEAST = 3  # toxic texts that a word must occur in to get a weight, and clean ones to count as plain
 FREE = 2.0  # log-odds below which a word is no evidence
 REMEMBERED = 700_000
+NOTHING = b"", 0.0  # what is remembered of a word without weight
 
 
 OTHER = 127
@@ -251,7 +252,7 @@ class Scorer(Reader):
         """The weightiest word of a token, and its weight."""
         weighed = [(self.weights.get(w, 0.0), w) for w in self.read(token)]
         weight, word = max(weighed, default=(0.0, b""))
-        return word, weight
+        return (word, weight) if weight else NOTHING
 
     def score(self, text: str) -> float:
         heaviest = self.heaviest
