@@ -30,6 +30,16 @@ def save(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def some_rows(rows: DataFrame, column: str, size: int, count: int) -> DataFrame:
+    """``size`` of the ``count`` rows, the same ones each time, in an order that scatters ``column``.
+
+    Only about twice as many rows are sorted, so collecting the sample costs the same at any size.
+    """
+    scattered = F.xxhash64(column, F.lit(1))
+    few = rows.where(scattered <= min(2**63 - 1, 2**65 * size // max(count, 1) - 2**63))
+    return few.orderBy(scattered, column).limit(size)
+
+
 @lru_cache(maxsize=1)
 def resident(make: Callable, *args):
     """``make(*args)``, held by a worker process until another is asked for.

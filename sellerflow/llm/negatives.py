@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.llm.batches import save
+from sellerflow.llm.batches import save, some_rows
 from sellerflow.llm.topk import products
 
 SAMPLE = 8_192  # vectors the tree is fitted on
@@ -153,7 +153,7 @@ class Index:
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         size = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width"), F.sqrt(F.max(square)).alias("longest")).head()
         self.width = width = size["width"] or 0
-        sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(SAMPLE).toArrow()
+        sample = some_rows(vectors, "vec_id", SAMPLE, size["n"]).toArrow()
         self.sample = sample["vec_id"].to_numpy(), sample["label"].to_numpy(), matrix(sample["vector"], width)
         leaf = LEAF * sample.num_rows / max(size["n"], 1)
         self.tree = tree = SplitTree(self.sample[2], size["longest"] or 0.0, leaf)
