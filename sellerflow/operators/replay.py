@@ -104,18 +104,65 @@ def processed_lines(staged: DataFrame, start: dt.date) -> DataFrame:
     return dated.join(marks, "landed_day").filter(F.col("purchase_day") >= F.col("mark")).drop("mark")
 
 
+def catalog_effects(staged: DataFrame, start: dt.date) -> DataFrame:
+    """Per product the arrival (landed_day, row_ord) of its first purchase that a daily sync takes,
+    and of the first with a cost, with that cost: all that the runs can change in the catalog."""
+    events = cat.sync_purchases(processed_lines(staged, start))
+    arrival = F.struct("landed_day", "row_ord")
+    costed = F.when(F.col("cost").isNotNull(), arrival)
+    return events.groupBy("tenant", "asin_key").agg(
+        F.min(arrival).alias("_seq"), F.min_by("cost", costed).alias("_settled"), F.min(costed)["landed_day"].alias("_settled_on")
+    )
+
+
+def catalog_versions(staged: DataFrame, catalog: DataFrame, start: dt.date, salt: str = "") -> DataFrame:
+    """Every state that each catalog row had through the daily syncs, as dated versions.
+
+    A product's cost is settled once, so a row has its first version and at most one more, from
+    the run that filled its cost. Columns: tenant, row_ord, version, asin, sku, cost, valid_from
+    (null for rows as stored) and valid_to (null for the last version).
+    """
+    effects = catalog_effects(staged, start)
+    lookup = catalog_first_rows(catalog).select("tenant", "asin_key", "catalog_cost", F.lit(True).alias("_known"))
+    filled = lookup.where("catalog_cost is null").join(effects.where("_settled is not null"), ["tenant", "asin_key"])
+    stored = catalog.join(filled.select("tenant", "asin_key", "_settled", "_settled_on"), ["tenant", "asin_key"], "left").select(
+        "tenant", "row_ord", "asin", "sku", "cost", F.lit(None).cast("date").alias("valid_from"), "_settled", "_settled_on"
+    )
+    # A run that appends a row gives it the first cost of that same run, if there is one.
+    at_once = F.col("_settled_on") == F.col("_seq.landed_day")
+    new = appended_products(effects, catalog).select(
+        "tenant", "row_ord", F.col("asin_key").alias("asin"), generate_sku("tenant", "asin_key", salt).alias("sku"),
+        F.when(at_once, F.col("_settled")).alias("cost"), F.col("_seq.landed_day").alias("valid_from"), "_settled", "_settled_on",
+    )
+    changed = F.col("_settled").isNotNull() & ~F.col("cost").eqNullSafe(F.col("_settled"))
+    version = lambda number, cost, since, until: F.struct(
+        F.lit(number).alias("version"), cost.alias("cost"), since.alias("valid_from"), until.alias("valid_to")
+    )
+    never = F.lit(None).cast("date")
+    first = version(1, F.col("cost"), F.col("valid_from"), F.when(changed, F.col("_settled_on")))
+    second = version(2, F.col("_settled"), F.col("_settled_on"), never)
+    versions = F.when(changed, F.array(first, second)).otherwise(F.array(first))
+    rows = stored.unionByName(new).select("tenant", "row_ord", "asin", "sku", F.inline(versions))
+    return rows.select("tenant", "row_ord", "version", "asin", "sku", "cost", "valid_from", "valid_to")
+
+
+def appended_products(effects: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The products that the catalog lacks, with the ``row_ord`` under which the runs append them."""
+    known = catalog.where("asin_key is not null").select("tenant", "asin_key").distinct()
+    new_keys = effects.join(known, ["tenant", "asin_key"], "left_anti")
+    day_number = F.datediff("_seq.landed_day", F.lit("1970-01-01").cast("date"))
+    ranked = ordinal_within(new_keys, ["tenant"], "_seq", "_n", bucket_key=day_number)
+    top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
+    return ranked.join(top, "tenant", "left").withColumn("row_ord", F.coalesce("_max", F.lit(0)) + F.col("_n") + 1)
+
+
 def replay_catalog(staged: DataFrame, catalog: DataFrame, start: dt.date, salt: str = "") -> DataFrame:
     """The catalog the daily sync would leave after replaying every landing day.
 
     ``staged`` holds the sync sellers' staged lines, ``catalog`` the staged starting
     catalog (all sellers). Columns: tenant, row_ord, asin, sku, cost, appended.
     """
-    events = cat.sync_purchases(processed_lines(staged, start))
-    arrival = F.struct("landed_day", "row_ord")
-    per_key = events.groupBy("tenant", "asin_key").agg(
-        F.min(arrival).alias("_seq"),
-        F.min_by("cost", F.when(F.col("cost").isNotNull(), arrival)).alias("_settled"),
-    )
+    per_key = catalog_effects(staged, start)
     settled = per_key.filter(F.col("_settled").isNotNull()).select("tenant", "asin_key", "_settled")
 
     lookup = catalog_first_rows(catalog)
@@ -128,13 +175,9 @@ def replay_catalog(staged: DataFrame, catalog: DataFrame, start: dt.date, salt:
         "tenant", "row_ord", "asin", "sku", F.coalesce("_settled", "cost").alias("cost"), F.lit(False).alias("appended")
     )
 
-    new_keys = per_key.join(lookup.select("tenant", "asin_key"), ["tenant", "asin_key"], "left_anti")
-    day_number = F.datediff("_seq.landed_day", F.lit("1970-01-01").cast("date"))
-    ranked = ordinal_within(new_keys, ["tenant"], "_seq", "_n", bucket_key=day_number)
-    top = catalog.groupBy("tenant").agg(F.max("row_ord").alias("_max"))
-    appended = ranked.join(top, "tenant", "left").select(
+    appended = appended_products(per_key, catalog).select(
         "tenant",
-        (F.coalesce("_max", F.lit(0)) + F.col("_n") + 1).alias("row_ord"),
+        "row_ord",
         F.col("asin_key").alias("asin"),
         generate_sku("tenant", "asin_key", salt).alias("sku"),
         F.col("_settled").alias("cost"),

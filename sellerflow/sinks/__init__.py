@@ -13,9 +13,10 @@ from sellerflow.sinks.files import (
     write_snapshot,
     write_tenant_csv,
     written_files,
+    written_with,
 )
 
 __all__ = [
     "CSV_WRITE_OPTIONS", "changes_to", "path_exists", "committed_versions", "latest_version", "next_version", "read_marker", "read_snapshot",
-    "write_marker", "write_snapshot", "write_tenant_csv", "written_files",
+    "write_marker", "write_snapshot", "write_tenant_csv", "written_files", "written_with",
 ]

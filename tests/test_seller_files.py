@@ -162,6 +162,21 @@ def test_run_stopped_before_its_watermark_leaves_the_old_state(spark, tables, tm
     assert sinks.committed_versions(spark, store) == [2] and sinks.committed_versions(spark, state) == [1]
 
 
+def test_runs_can_be_set_back(spark, tables, tmp_path):
+    store, state = str(tmp_path / "catalog"), str(tmp_path / "state")
+    runs.catalog_sync_run(spark, tables, str(tmp_path / "one"), catalog_store=store, state_store=state)
+    costs = lambda: sorted((r["asin"], r["cost"]) for r in sinks.read_snapshot(spark, store).collect())
+    marks = lambda: sorted(map(tuple, sinks.read_snapshot(spark, state).collect()))
+    left = costs(), marks()
+    path = f"{tables}/buy_sheet.parquet"
+    more = spark.read.parquet(path).toPandas().assign(asin="A3", purchase_date="2025-01-05")
+    more.to_parquet(path, coerce_timestamps="us")
+    runs.catalog_sync_run(spark, tables, str(tmp_path / "two"), catalog_store=store, state_store=state)
+    assert costs() != left[0] and marks() != left[1]
+    runs.restore_run(spark, store, state, 1)
+    assert (costs(), marks()) == left
+
+
 def test_purchases_without_cost_can_be_skipped(spark, tables, tmp_path):
     events = runs.catalog_sync_run(spark, tables, str(tmp_path / "run"), skip_missing_cost=True).collect()
     assert sorted((r["asin"], r["action"]) for r in events) == [("A1", "FILL"), ("A2", "NEW")]
