@@ -168,6 +168,7 @@ def test_sync_stream_commits_versions_only_for_changes(spark, tmp_path):
                "purchase_date": "2025-01-02", "asin": "K2", "cogs": "$2.00", "sale_price": "$3.00"}]
     write_table(str(landing), "part-0", BUY_SHEET_COLUMNS, first)
     write_table(str(landing), "part-1", BUY_SHEET_COLUMNS, second)
+    os.utime(landing / "part-0.parquet", (1_000_000_000, 1_000_000_000))  # files are read in the order they landed
     out = str(tmp_path / "out")
     sync_stream.start_sync_stream(
         spark, str(landing), sources.seller_registry(spark, folder), sources.catalog_rows(spark, folder), out,
