@@ -18,6 +18,7 @@ from sellerflow.functions import (
     units_in_bundle,
 )
 from sellerflow.operators.catalog import first_rows_flag
+from sellerflow.operators.changes import added_lines, line_changes
 from sellerflow.operators.staging import STAGED_SCHEMA, stage_buy_sheet
 from sellerflow.plans.inputs import staged_buy_sheet, staged_catalog
 from sellerflow.session import new_run_folder
@@ -80,6 +81,29 @@ def landed_lines(staged: DataFrame) -> DataFrame:
     return staged.withColumns(as_typed).select("tenant", F.col("row_ord").alias("line"), *LANDED_COLUMNS)
 
 
+def sheet_changes(
+    spark: SparkSession, old: str, new: str, mappings: DataFrame | None = None, out: str | None = None, widest: int = 100
+) -> DataFrame:
+    """Compare two downloads of the sellers' whole CSV sheets: lines added or removed, and how often.
+
+    An edited line counts as removed and added; the order of lines doesn't matter. Written below
+    ``out``: ``lines`` (the new download), ``changes`` (returned) and ``staging``, the added lines
+    as a typed table that can be given to the runs in place of all lines. A sheet that can't be
+    used in either download (see :func:`read_purchase_sheets`) is left out of the comparison.
+    """
+    out = out or new_run_folder(spark, "sheet_changes")
+    (before, bad), (after, also_bad) = (read_purchase_sheets(spark, root, mappings, widest=widest) for root in (old, new))
+    unusable = bad.unionByName(also_bad)
+    unusable.write.parquet(posixpath.join(out, "rejected"))
+    unusable = spark.read.schema(unusable.schema).parquet(posixpath.join(out, "rejected")).select("tenant").distinct()
+    after.join(unusable, "tenant", "left_anti").select(*after.columns).write.parquet(posixpath.join(out, "lines"))
+    lines = spark.read.parquet(posixpath.join(out, "lines"))
+    line_changes(before.join(unusable, "tenant", "left_anti"), lines).write.parquet(posixpath.join(out, "changes"))
+    changes = spark.read.parquet(posixpath.join(out, "changes"))
+    save_staging(stage_buy_sheet(added_lines(lines, changes)), posixpath.join(out, "staging"))
+    return changes
+
+
 def ingest_cost_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Catalog rows with trimmed keys, the row lookups use per key, and rows per key.
 
