@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from sellerflow.functions import generate_sku, listing_price
+from sellerflow.functions import generate_sku, listing_price, number_text, strip_ws
 from sellerflow.operators.keys import first_per_key, ordinal_within, redealt
 
 # Literal values a new catalog row and a new listing carry.
@@ -188,6 +188,27 @@ def upsert_catalog(catalog: DataFrame, events: DataFrame, order: str = "row_ord"
     return existing.unionByName(appended_rows(catalog, events, order), allowMissingColumns=True)
 
 
+def layout_catalog_rows(catalog: DataFrame, heads: DataFrame) -> DataFrame:
+    """Rows of :func:`upsert_catalog` as cells in the order of each seller's own catalog file.
+
+    ``heads`` has a row for each seller with ``names``, the catalog column below each title.
+    Only product id, SKU and cost are written anew, a cost that can't be read excepted; all other
+    ``cells`` stay as received. New products, without ``cells``, get every column they have.
+    """
+    text = {"asin": strip_ws("asin"), "sku": strip_ws("sku"), "cost": number_text("cost")}
+
+    def cell(name: Column, i: Column) -> Column:
+        received = F.get("cells", i)
+        for column in ("title", "labels", "vat_category", "hide"):
+            received = F.when(F.col("cells").isNull() & (name == column), F.col(column)).otherwise(received)
+        for column, value in text.items():
+            received = F.when(name == column, F.coalesce(value, received)).otherwise(received)
+        return F.coalesce(received, F.lit(""))
+
+    laid_out = catalog.join(F.broadcast(heads.select("tenant", "names")), "tenant")
+    return laid_out.select("tenant", "row_ord", F.transform("names", cell).alias("cells"))
+
+
 def changed_rows(catalog: DataFrame, events: DataFrame, order: str = "row_ord") -> DataFrame:
     """Only the rows that :func:`upsert_catalog` changes or appends, as they stand afterwards."""
     filled = catalog.join(cost_fills(events, order), ["tenant", "asin_key"]).withColumn("cost", F.col("fill_cost"))

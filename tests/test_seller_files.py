@@ -180,3 +180,37 @@ def test_runs_can_be_set_back(spark, tables, tmp_path):
 def test_purchases_without_cost_can_be_skipped(spark, tables, tmp_path):
     events = runs.catalog_sync_run(spark, tables, str(tmp_path / "run"), skip_missing_cost=True).collect()
     assert sorted((r["asin"], r["action"]) for r in events) == [("A1", "FILL"), ("A2", "NEW")]
+
+
+def test_own_catalogs_are_brought_up_to_date(spark, tmp_path):
+    # Made-up catalogs: t1 has columns of its own, t2 no cost column, t3 none but a header.
+    catalogs = {
+        "t1/a.csv": 'Note, Cost ,ASIN,sku,Title,asin\n"x, ""y""",$5.00,old, S1 ,Cup, A1\n,,,S2,"Pan\nred",A2\n z ,tbd,,S3,,A3\n',
+        "t2/a.csv": "ASIN,SKU\nA1,S1\n",
+        "t3/a.csv": "SKU,COGS,Cost,ASIN\n",
+    }
+    for name, text in catalogs.items():
+        (tmp_path / "own" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "own" / name).write_text(text)
+    landed = dt.datetime(2025, 1, 1)
+    bought = [("t1", "A1", "6"), ("t1", "A2", "7"), ("t1", "N1", "8.5"), ("t2", "N1", "1"), ("t4", "N1", "1")]
+    buy = [
+        {"row_ord": i, "tenant": t, "landed_at": landed, "source_file": "s", "purchase_date": "2025-01-02", "product_name": "Bowl", "asin": a, "cogs": c, "sale_price": "9"}
+        for i, (t, a, c) in enumerate(bought)
+    ]
+    registry = [{"tenant": f"t{i}", "sheet_ref": "s", "email": "e@example.net"} for i in range(1, 5)]
+    folder = write_folder(str(tmp_path / "in"), buy, [], [], registry, [], template_headers())
+    out = str(tmp_path / "out")
+    found = lines_of(runs.catalog_export_files(spark, folder, str(tmp_path / "own"), out))
+    new = found["t1"].pop()
+    assert found == {
+        "t1": [
+            ["sku", ["Note", "Cost", "ASIN", "Title", "asin"]],
+            ["S1", ['x, "y"', "5.0", "old", "Cup", "A1"]],
+            ["S2", ["", "7.0", "", "Pan\nred", "A2"]],
+            ["S3", [" z ", "tbd", "", "", "A3"]],
+        ],
+        "t3": [["SKU", ["COGS", "Cost", "ASIN"]]],
+    }
+    assert new[0] and new[1] == ["", "8.5", "", "Bowl", "N1"]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/rejected").collect()] == [("t2", "no cost column")]
