@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerflow.operators.keys import redealt
+
 ACCURACY = 10_000
 
 
@@ -51,25 +53,23 @@ def suggest_costs(targets: DataFrame, training: DataFrame, catalog_first: DataFr
     basis, support.
     """
     by_key, by_name = cost_model(training)
+    catalog = catalog_first.select("tenant", "asin_key", "catalog_cost").where("catalog_cost is not null")
+    bought = F.col("_key_cost").isNotNull()
+    # One table of all that is known of a key, so that the lines are joined to it once.
+    known = by_key.join(catalog, ["tenant", "asin_key"], "full").select(
+        "tenant", "asin_key",
+        F.coalesce("_key_cost", "catalog_cost").alias("_cost"),
+        F.when(bought, "same_asin").otherwise("catalog").alias("_basis"),
+        F.when(bought, F.col("_key_n")).otherwise(1).alias("_support"),
+    )
     t = (
         targets.withColumn("_name", name_key())
-        .join(by_key, ["tenant", "asin_key"], "left")
-        .join(catalog_first.select("tenant", "asin_key", "catalog_cost"), ["tenant", "asin_key"], "left")
-        .join(by_name, ["tenant", "_name"], "left")
-    )
-    basis = (
-        F.when(F.col("_key_cost").isNotNull(), F.lit("same_asin"))
-        .when(F.col("catalog_cost").isNotNull(), F.lit("catalog"))
-        .when(F.col("_name_cost").isNotNull(), F.lit("similar_name"))
-    )
-    support = (
-        F.when(F.col("_key_cost").isNotNull(), F.col("_key_n"))
-        .when(F.col("catalog_cost").isNotNull(), F.lit(1))
-        .when(F.col("_name_cost").isNotNull(), F.col("_name_n"))
-        .otherwise(F.lit(0))
+        .join(redealt(known, "_cost"), ["tenant", "asin_key"], "left")
+        .join(redealt(by_name, "_name_cost"), ["tenant", "_name"], "left")
     )
     return t.select(
         "tenant", "row_ord", "asin_key",
-        F.coalesce("_key_cost", "catalog_cost", "_name_cost").alias("suggested_cost"),
-        basis.alias("basis"), support.cast("bigint").alias("support"),
+        F.coalesce("_cost", "_name_cost").alias("suggested_cost"),
+        F.coalesce("_basis", F.when(F.col("_name_cost").isNotNull(), "similar_name")).alias("basis"),
+        F.coalesce("_support", "_name_n", F.lit(0)).cast("bigint").alias("support"),
     )
