@@ -35,6 +35,41 @@ def test_simhash_groups(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def crowd(random, size):
+    """Fingerprints of which half are spread out and half differ in few bits from one of two."""
+    spread = random.integers(0, 2**64, size // 2, "u8")
+    centres = random.integers(0, 2**64, 2, "u8")[random.integers(0, 2, size // 2)]
+    flips = np.bitwise_or.reduce(np.uint64(1) << random.integers(0, 64, (size // 2, 4)).astype("u8"), axis=1)
+    return np.unique(np.concatenate([spread, centres ^ flips, spread[:50] ^ np.uint64(0b111)]))
+
+
+def test_close_fingerprints_in_crowded_groups(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(simhash, "GROUP", 300)
+    monkeypatch.setattr(simhash, "CROWDED", 200)
+    prints = crowd(np.random.default_rng(4), 3000)
+    spark.createDataFrame(prints.view("i8")[:, None].tolist(), "fingerprint bigint").write.parquet(str(tmp_path / "prints"))
+    links = simhash.close_links(spark.read.parquet(str(tmp_path / "prints")), 3).distinct().toPandas().to_numpy().view("u8")
+    assert (np.bitwise_count(links[:, 0] ^ links[:, 1]) <= 3).all()
+    linked = np.zeros((len(prints), len(prints)), bool)
+    a, b = np.searchsorted(prints, links).T
+    linked[a, b] = linked[b, a] = True
+    assert (components(linked) == components(np.bitwise_count(prints[:, None] ^ prints) <= 3)).all()
+
+
+def test_fingerprint_comparisons_grow_like_the_fingerprints(monkeypatch):
+    compared = []
+
+    def distances(prints, others):
+        compared.append(np.broadcast(prints, others).size)
+        return np.bitwise_count(prints ^ others)
+
+    monkeypatch.setattr(simhash, "distances", distances)
+    prints = np.random.default_rng(5).integers(0, 2**64, 400_000, "u8")
+    for mask in np.array(simhash.part_pairs(3), "u8"):
+        list(simhash.links_by_key(prints, prints & mask, 3))
+    assert sum(compared) < len(prints)
+
+
 def test_vector_groups(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((80, 32))
