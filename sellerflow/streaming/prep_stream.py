@@ -50,15 +50,15 @@ def start_prep_stream(
     lines = read_landed_lines(spark, landed, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_buy_sheet(batch).persist()
+        staged = stage_buy_sheet(batch)
         rows = to_prep_manifest(cat.since(cat.for_tenants(staged, tenants), start))
         write_batch(rows, posixpath.join(out, "manifest"), batch_id)
         written = batch.sparkSession.read.parquet(posixpath.join(out, "manifest", f"batch_id={batch_id}"))
         csv_root = posixpath.join(out, "manifests", f"batch_id={batch_id}")
         sinks.write_tenant_csv(written, csv_root, MANIFEST_COLUMNS, quote_all=True, mode="overwrite")
+        # Reads the dates again: keeping all cells of the batch in memory would take far more than its files.
         bad = staged.agg(F.count_if(F.col("purchase_ts").isNull()).alias("bad_dates"), F.count(F.lit(1)).alias("rows"))
         write_batch(bad.withColumn("batch_id", F.lit(batch_id)), posixpath.join(out, "bad_dates"), batch_id)
-        staged.unpersist()
 
     run_available(lines, posixpath.join(out, "_checkpoint"), handle)
 

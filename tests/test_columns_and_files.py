@@ -133,3 +133,12 @@ def test_hot_key_is_split(spark, folder, job):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert re.search(r"Join\(skew=true\)", plan)
+
+
+def test_large_outputs_get_more_tasks_than_shuffles_have(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sellerflow.sinks.files.ROWS_PER_TASK", 250)
+    df = spark.range(5000).select(F.lit("t1").alias("tenant"), F.col("id").alias("row_ord"))
+    write_tenant_csv(df, str(tmp_path / "csv"), [("row_ord", "No")])
+    parts = sorted((tmp_path / "csv" / "tenant=t1").glob("part-*"))
+    assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "".join(p.read_text() for p in parts).split() == ["No", *map(str, range(5000))]
