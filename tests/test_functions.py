@@ -48,6 +48,8 @@ def test_parse_timestamp(spark, text, want):
         ("NaN", None, None),
         ("inf", None, None),
         ("1e3", None, None),
+        ("9" * 400, None, None),
+        ("0" * 400 + "5", 5.0, 5.0),
         ("", None, None),
         (None, None, None),
     ],

@@ -108,6 +108,25 @@ def test_listing_feeds_for_every_seller(spark):
     assert lines_of(runs.listing_feed_files(spark, folder)) == expected
 
 
+def test_listing_feed_files_do_not_multiply(spark, tmp_path):
+    """Files of a run grow with its sellers, not with sellers times tasks."""
+    sellers = [f"t{i:02d}" for i in range(40)]
+    # Made-up purchases: each seller buys three products that its catalog lacks.
+    buy = [
+        {"row_ord": i, "tenant": sellers[i % 40], "landed_at": dt.datetime(2025, 1, 3), "source_file": "s", "purchase_date": "2025-01-02",
+         "product_name": f"Cup {i}", "asin": f"A{i}", "cogs": "$2.00", "sale_price": "$9.00"}
+        for i in range(120)
+    ]
+    registry = [{"tenant": t, "sheet_ref": "s", "email": "e@example.net"} for t in sellers]
+    folder = write_folder(str(tmp_path / "in"), buy, [], [], registry, [], template_headers())
+    out = tmp_path / "run"
+    files = lines_of(runs.listing_feed_files(spark, folder, str(out)))
+    assert {t: len(lines) for t, lines in files.items()} == dict.fromkeys(sellers, 4)
+    feed = spark.read.parquet(str(out / "listing_feed"))
+    assert sorted((r["tenant"], r["row_ord"]) for r in feed.collect()) == sorted((b["tenant"], b["row_ord"]) for b in buy)
+    assert len(list((out / "listing_feed").rglob("*.parquet"))) < len(sellers)
+
+
 def test_outbox_of_a_sync_run(spark, tmp_path):
     folder = sf_dir("sf0.001")
     box = runs.sync_run_outbox(spark, folder, str(tmp_path / "run")).collect()
